@@ -6,7 +6,7 @@ Every job is a function of ``(spark, folder)`` that reads the raw tables in
 
 from __future__ import annotations
 
-from clickcredit.plans import campaign, conversion, organic
+from clickcredit.plans import campaign, conversion, crediting, hygiene, leads, organic, spending, traffic
 
 JOBS = {
     # last-paid-click attribution
@@ -35,4 +35,45 @@ JOBS = {
     "daily_spend_pivot": organic.daily_spend_pivot,
     "organic_vs_spend": organic.organic_vs_spend,
     "spend_correlation": organic.spend_correlation,
+    # input hygiene
+    "dedupe_sessions": hygiene.dedupe_sessions,
+    "dedupe_leads": hygiene.dedupe_leads,
+    "unified_ad_spend": hygiene.unified_ad_spend,
+    "utm_variant_audit": hygiene.utm_variant_audit,
+    "validate_inputs": hygiene.validate_inputs,
+    "bot_visitor_flags": hygiene.bot_visitor_flags,
+    "bot_traffic_share_daily": hygiene.bot_traffic_share_daily,
+    # traffic
+    "hourly_traffic_profile": traffic.hourly_traffic_profile,
+    "new_vs_returning_daily": traffic.new_vs_returning_daily,
+    "weekly_visitor_cohorts": traffic.weekly_visitor_cohorts,
+    "multi_channel_visitors": traffic.multi_channel_visitors,
+    "approx_unique_visitors_by_key": traffic.approx_unique_visitors_by_key,
+    "approx_daily_visitors": traffic.approx_daily_visitors,
+    "approx_top_landing_pages": traffic.approx_top_landing_pages,
+    "sampled_visitor_sessions": traffic.sampled_visitor_sessions,
+    # spend over time
+    "platform_spend_share": spending.platform_spend_share,
+    "spend_pacing": spending.spend_pacing,
+    "spend_anomalies": spending.spend_anomalies,
+    "spend_without_traffic": spending.spend_without_traffic,
+    "creative_performance": spending.creative_performance,
+    "spend_response_fit": spending.spend_response_fit,
+    "organic_lag_correlation": spending.organic_lag_correlation,
+    # CRM
+    "lead_status_by_week": leads.lead_status_by_week,
+    "lead_velocity": leads.lead_velocity,
+    "revenue_by_learning_format": leads.revenue_by_learning_format,
+    "repeat_lead_visitors": leads.repeat_lead_visitors,
+    "daily_kpi_summary": leads.daily_kpi_summary,
+    # crediting rules and returns
+    "campaign_roi_monthly": crediting.campaign_roi_monthly,
+    "campaign_rank_monthly": crediting.campaign_rank_monthly,
+    "cost_per_purchase_by_campaign": crediting.cost_per_purchase_by_campaign,
+    "funnel_conversion_by_source_month": crediting.funnel_conversion_by_source_month,
+    "unattributed_leads": crediting.unattributed_leads,
+    "first_touch_attribution": crediting.first_touch_attribution,
+    "attribution_rule_comparison": crediting.attribution_rule_comparison,
+    "conversion_delay_percentiles": crediting.conversion_delay_percentiles,
+    "approx_days_to_convert_quantiles": crediting.approx_days_to_convert_quantiles,
 }

@@ -35,8 +35,11 @@ def leads_after_click(clicks: DataFrame, leads: DataFrame) -> DataFrame:
     visitor is credited to neither, because the click was chosen over the
     visitor's whole history first.
     """
+    # Both branches below read the same known-visitor clicks, so Spark computes
+    # the click choice once and reuses its shuffle for the second branch.
+    known = clicks.where(F.col("visitor_id").isNotNull())
     lead_side = leads.select(F.col("visitor_id").alias("_lead_visitor"), *LEAD_COLUMNS)
-    paired = clicks.join(
+    paired = known.join(
         lead_side,
         (F.col("visitor_id") == F.col("_lead_visitor"))
         & (F.col("visit_date") <= F.col("created_at")),
@@ -48,16 +51,18 @@ def leads_after_click(clicks: DataFrame, leads: DataFrame) -> DataFrame:
         .groupBy("visitor_id")
         .agg(F.max("created_at").alias("_last_lead_at"))
     )
+    no_lead = [F.lit(None).cast(_LEAD_TYPES[c]).alias(c) for c in LEAD_COLUMNS]
     unpaired = (
-        clicks.join(last_lead, "visitor_id", "left")
+        known.join(last_lead, "visitor_id", "left")
         .where(
             F.col("_last_lead_at").isNull()
             | F.col("visit_date").isNull()
             | (F.col("_last_lead_at") < F.col("visit_date"))
         )
-        .select(*CLICK_COLUMNS, *[F.lit(None).cast(_LEAD_TYPES[c]).alias(c) for c in LEAD_COLUMNS])
+        .select(*CLICK_COLUMNS, *no_lead)
     )
-    return paired.unionByName(unpaired)
+    anonymous = clicks.where(F.col("visitor_id").isNull()).select(*CLICK_COLUMNS, *no_lead)
+    return paired.unionByName(unpaired).unionByName(anonymous)
 
 
 def credit_leads(touches: DataFrame, leads: DataFrame, lead_columns=LEAD_COLUMNS) -> DataFrame:
