@@ -52,6 +52,7 @@ JOBS = {
     "approx_daily_visitors": traffic.approx_daily_visitors,
     "approx_top_landing_pages": traffic.approx_top_landing_pages,
     "sampled_visitor_sessions": traffic.sampled_visitor_sessions,
+    "landing_page_performance": traffic.landing_page_performance,
     # spend over time
     "platform_spend_share": spending.platform_spend_share,
     "spend_pacing": spending.spend_pacing,
@@ -76,4 +77,7 @@ JOBS = {
     "attribution_rule_comparison": crediting.attribution_rule_comparison,
     "conversion_delay_percentiles": crediting.conversion_delay_percentiles,
     "approx_days_to_convert_quantiles": crediting.approx_days_to_convert_quantiles,
+    "linear_attribution": crediting.linear_attribution,
+    "time_decay_attribution": crediting.time_decay_attribution,
+    "position_based_attribution": crediting.position_based_attribution,
 }

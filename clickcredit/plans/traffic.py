@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.rules import day, is_paid, is_purchase, page_of, week_start
+from clickcredit.operators.multitouch import leads_after_first_page_visit
 from clickcredit.sources.tables import load_tables, read_sessions
 
 APPROX_RSD = 0.01
@@ -186,3 +187,30 @@ def build_sampled_visitor_sessions(sessions: DataFrame, fraction: float = 0.01,
 def sampled_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of visitors with all their visits."""
     return build_sampled_visitor_sessions(read_sessions(spark, folder))
+
+
+# ------------------------------------------------------------- landing pages
+
+def build_landing_page_performance(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Visits, visitors, and the leads and purchases that followed a visit, per landing page.
+
+    A lead counts for every page its visitor saw at or before it.
+    """
+    page = page_of("landing_page")
+    traffic = sessions.groupBy(page.alias("page")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("visitor_id").alias("visitors")
+    )
+    outcomes = leads_after_first_page_visit(sessions, leads, page)
+    return traffic.join(outcomes, "page", "left").select(
+        "page",
+        "visits",
+        "visitors",
+        F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads"),
+        F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
+    )
+
+
+def landing_page_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, visitors and resulting leads per landing page, ignoring query strings."""
+    t = load_tables(spark, folder, "sessions", "leads")
+    return build_landing_page_performance(t.sessions, t.leads)
