@@ -7,6 +7,7 @@ Every job is a function of ``(spark, folder)`` that reads the raw tables in
 from __future__ import annotations
 
 from clickcredit.plans import campaign, conversion, crediting, hygiene, leads, organic, spending, traffic
+from clickcredit.streaming import jobs as streaming
 
 JOBS = {
     # last-paid-click attribution
@@ -80,4 +81,14 @@ JOBS = {
     "linear_attribution": crediting.linear_attribution,
     "time_decay_attribution": crediting.time_decay_attribution,
     "position_based_attribution": crediting.position_based_attribution,
+    # streaming, run to the end of the available input
+    "stream_last_paid_touch": streaming.stream_last_paid_touch,
+    "stream_attributed_leads": streaming.stream_attributed_leads,
+    "stream_campaign_spend": streaming.stream_campaign_spend,
+    "stream_unique_visitors_by_key": streaming.stream_unique_visitors_by_key,
+    "stream_daily_organic_visitors": streaming.stream_daily_organic_visitors,
+    "stream_dedupe_sessions": streaming.stream_dedupe_sessions,
+    "stream_lead_outcomes_daily": streaming.stream_lead_outcomes_daily,
+    "stream_hourly_traffic": streaming.stream_hourly_traffic,
+    "stream_bot_alerts": streaming.stream_bot_alerts,
 }
