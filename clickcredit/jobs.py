@@ -6,7 +6,7 @@ Every job is a function of ``(spark, folder)`` that reads the raw tables in
 
 from __future__ import annotations
 
-from clickcredit.plans import campaign, conversion, crediting, hygiene, leads, organic, spending, traffic
+from clickcredit.plans import campaign, conversion, crediting, hygiene, leads, models, organic, paths, spending, traffic
 from clickcredit.streaming import jobs as streaming
 
 JOBS = {
@@ -81,6 +81,12 @@ JOBS = {
     "linear_attribution": crediting.linear_attribution,
     "time_decay_attribution": crediting.time_decay_attribution,
     "position_based_attribution": crediting.position_based_attribution,
+    # channel paths
+    "markov_chain_attribution": paths.markov_chain_attribution,
+    "shapley_attribution": paths.shapley_attribution,
+    # learned models
+    "purchase_propensity_model": models.purchase_propensity_model,
+    "organic_traffic_forecast": models.organic_traffic_forecast,
     # streaming, run to the end of the available input
     "stream_last_paid_touch": streaming.stream_last_paid_touch,
     "stream_attributed_leads": streaming.stream_attributed_leads,
