@@ -7,6 +7,7 @@ Every job is a function of ``(spark, folder)`` that reads the raw tables in
 from __future__ import annotations
 
 from clickcredit.plans import campaign, conversion, crediting, hygiene, leads, models, organic, paths, spending, traffic
+from clickcredit.streaming import incremental
 from clickcredit.streaming import jobs as streaming
 
 JOBS = {
@@ -97,4 +98,5 @@ JOBS = {
     "stream_lead_outcomes_daily": streaming.stream_lead_outcomes_daily,
     "stream_hourly_traffic": streaming.stream_hourly_traffic,
     "stream_bot_alerts": streaming.stream_bot_alerts,
+    "incremental_campaign_daily": incremental.incremental_campaign_daily,
 }
