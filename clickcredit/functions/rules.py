@@ -105,7 +105,8 @@ def pearson(y: str | Column, x: str | Column) -> Column:
     """
     y, x = col(y).cast("double"), col(x).cast("double")
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest and least skip NULLs, so clamp only a present value
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def wall_clock_micros(ts: str | Column) -> Column:

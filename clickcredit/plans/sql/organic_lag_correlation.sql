@@ -10,7 +10,6 @@ p AS (
     FROM lags JOIN o ON true JOIN s ON s.d = o.d - lags.lag
 )
 SELECT lags.lag, CAST(count(p.lag) AS BIGINT) AS pairs,
-    CASE WHEN count(p.lag) >= 2 THEN greatest(-1.0, least(1.0,
-        regr_sxy(p.organic, p.spent) / nullif(sqrt(regr_sxx(p.organic, p.spent) * regr_syy(p.organic, p.spent)), 0))) END AS corr
+    CASE WHEN count(p.lag) >= 2 THEN CASE WHEN regr_sxy(p.organic, p.spent) / nullif(sqrt(regr_sxx(p.organic, p.spent) * regr_syy(p.organic, p.spent)), 0) IS NOT NULL THEN greatest(-1.0, least(1.0, regr_sxy(p.organic, p.spent) / nullif(sqrt(regr_sxx(p.organic, p.spent) * regr_syy(p.organic, p.spent)), 0))) END END AS corr
 FROM lags LEFT JOIN p ON p.lag = lags.lag
 GROUP BY lags.lag

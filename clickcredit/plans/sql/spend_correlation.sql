@@ -28,10 +28,10 @@ LEFT JOIN spend AS s ON o.cam_date = s.spend_date
 WINDOW w AS (ORDER BY s.spend_date ASC NULLS LAST, o.cam_date ASC NULLS LAST)
 )
 SELECT
-    greatest(-1.0, least(1.0, regr_sxy(organic_sessions, vk_spent) / nullif(sqrt(regr_sxx(organic_sessions, vk_spent) * regr_syy(organic_sessions, vk_spent)), 0))) AS corr_vk,
-    greatest(-1.0, least(1.0, regr_sxy(organic_sessions, ya_spent) / nullif(sqrt(regr_sxx(organic_sessions, ya_spent) * regr_syy(organic_sessions, ya_spent)), 0))) AS corr_ya,
-    greatest(-1.0, least(1.0, regr_sxy(organic_sessions, vk_lag_1) / nullif(sqrt(regr_sxx(organic_sessions, vk_lag_1) * regr_syy(organic_sessions, vk_lag_1)), 0))) AS corr_vk_lag_1,
-    greatest(-1.0, least(1.0, regr_sxy(organic_sessions, ya_lag_1) / nullif(sqrt(regr_sxx(organic_sessions, ya_lag_1) * regr_syy(organic_sessions, ya_lag_1)), 0))) AS corr_ya_lag_1,
-    greatest(-1.0, least(1.0, regr_sxy(organic_sessions, vk_lag_2) / nullif(sqrt(regr_sxx(organic_sessions, vk_lag_2) * regr_syy(organic_sessions, vk_lag_2)), 0))) AS corr_vk_lag_2,
-    greatest(-1.0, least(1.0, regr_sxy(organic_sessions, ya_lag_2) / nullif(sqrt(regr_sxx(organic_sessions, ya_lag_2) * regr_syy(organic_sessions, ya_lag_2)), 0))) AS corr_ya_lag_2
+    CASE WHEN regr_sxy(organic_sessions, vk_spent) / nullif(sqrt(regr_sxx(organic_sessions, vk_spent) * regr_syy(organic_sessions, vk_spent)), 0) IS NOT NULL THEN greatest(-1.0, least(1.0, regr_sxy(organic_sessions, vk_spent) / nullif(sqrt(regr_sxx(organic_sessions, vk_spent) * regr_syy(organic_sessions, vk_spent)), 0))) END AS corr_vk,
+    CASE WHEN regr_sxy(organic_sessions, ya_spent) / nullif(sqrt(regr_sxx(organic_sessions, ya_spent) * regr_syy(organic_sessions, ya_spent)), 0) IS NOT NULL THEN greatest(-1.0, least(1.0, regr_sxy(organic_sessions, ya_spent) / nullif(sqrt(regr_sxx(organic_sessions, ya_spent) * regr_syy(organic_sessions, ya_spent)), 0))) END AS corr_ya,
+    CASE WHEN regr_sxy(organic_sessions, vk_lag_1) / nullif(sqrt(regr_sxx(organic_sessions, vk_lag_1) * regr_syy(organic_sessions, vk_lag_1)), 0) IS NOT NULL THEN greatest(-1.0, least(1.0, regr_sxy(organic_sessions, vk_lag_1) / nullif(sqrt(regr_sxx(organic_sessions, vk_lag_1) * regr_syy(organic_sessions, vk_lag_1)), 0))) END AS corr_vk_lag_1,
+    CASE WHEN regr_sxy(organic_sessions, ya_lag_1) / nullif(sqrt(regr_sxx(organic_sessions, ya_lag_1) * regr_syy(organic_sessions, ya_lag_1)), 0) IS NOT NULL THEN greatest(-1.0, least(1.0, regr_sxy(organic_sessions, ya_lag_1) / nullif(sqrt(regr_sxx(organic_sessions, ya_lag_1) * regr_syy(organic_sessions, ya_lag_1)), 0))) END AS corr_ya_lag_1,
+    CASE WHEN regr_sxy(organic_sessions, vk_lag_2) / nullif(sqrt(regr_sxx(organic_sessions, vk_lag_2) * regr_syy(organic_sessions, vk_lag_2)), 0) IS NOT NULL THEN greatest(-1.0, least(1.0, regr_sxy(organic_sessions, vk_lag_2) / nullif(sqrt(regr_sxx(organic_sessions, vk_lag_2) * regr_syy(organic_sessions, vk_lag_2)), 0))) END AS corr_vk_lag_2,
+    CASE WHEN regr_sxy(organic_sessions, ya_lag_2) / nullif(sqrt(regr_sxx(organic_sessions, ya_lag_2) * regr_syy(organic_sessions, ya_lag_2)), 0) IS NOT NULL THEN greatest(-1.0, least(1.0, regr_sxy(organic_sessions, ya_lag_2) / nullif(sqrt(regr_sxx(organic_sessions, ya_lag_2) * regr_syy(organic_sessions, ya_lag_2)), 0))) END AS corr_ya_lag_2
 FROM series
