@@ -103,7 +103,12 @@ def upsert_buckets(spark: SparkSession, batch: DataFrame, path: str, keys: list[
 
 
 def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows as partition ``batch=<id>``, replacing it on replay."""
+    """Write a batch's rows as partition ``batch=<id>``, replacing it on replay.
+
+    An empty batch writes nothing, so a table folder always holds data files.
+    """
+    if batch.limit(1).count() == 0:
+        return
     (
         batch.withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

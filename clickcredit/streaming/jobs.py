@@ -288,9 +288,11 @@ def start_attributed_leads(spark: SparkSession, folder: str, run: str, trigger=N
                 F.col("utm_campaign").alias("campaign"),
             )
             candidates = candidates.unionByName(known)
-        upsert_buckets(spark, _session_pick(candidates), clicks_path, ["visitor_id"])
+        best = _session_pick(candidates)
+        upsert_buckets(spark, best, clicks_path, ["visitor_id"])
         write_batch_partition(new_leads, leads_path, batch_id)
-        clicks = _table(spark, clicks_path).join(touched, "visitor_id", "left_semi")
+        stored_clicks = _table(spark, clicks_path) if path_exists(spark, clicks_path) else best.limit(0)
+        clicks = stored_clicks.join(touched, "visitor_id", "left_semi")
         stored = _table(spark, leads_path) if path_exists(spark, leads_path) else new_leads.limit(0)
         all_leads = stored.join(touched, "visitor_id", "left_semi")
         upsert_buckets(spark, leads_after_click(clicks, all_leads), out_path, ["visitor_id"])
