@@ -85,6 +85,8 @@ JOBS = {
     # channel paths
     "markov_chain_attribution": paths.markov_chain_attribution,
     "shapley_attribution": paths.shapley_attribution,
+    "visitor_paths": paths.visitor_paths,
+    "top_conversion_paths": paths.top_conversion_paths,
     # learned models
     "purchase_propensity_model": models.purchase_propensity_model,
     "organic_traffic_forecast": models.organic_traffic_forecast,
