@@ -100,5 +100,6 @@ JOBS = {
     "stream_lead_outcomes_daily": streaming.stream_lead_outcomes_daily,
     "stream_hourly_traffic": streaming.stream_hourly_traffic,
     "stream_bot_alerts": streaming.stream_bot_alerts,
+    "stream_spend_anomaly_alerts": streaming.stream_spend_anomaly_alerts,
     "incremental_campaign_daily": incremental.incremental_campaign_daily,
 }

@@ -67,14 +67,15 @@ def spend_pacing(spark: SparkSession, folder: str) -> DataFrame:
     return build_spend_pacing(t.vk_ads, t.ya_ads)
 
 
-def build_spend_anomalies(vk_ads: DataFrame, ya_ads: DataFrame, days: int = 7, sigmas: int = 3) -> DataFrame:
-    """Campaign days whose spend departs from the previous week's by more than 3 sigma.
+def flag_anomalies(daily: DataFrame, days: int = 7, sigmas: int = 3) -> DataFrame:
+    """Rows of ``daily`` (day, utm_source, utm_campaign, spent) beyond ``sigmas`` deviations.
 
     Mean and population deviation cover the ``days`` calendar days before,
     a day without rows counting 0.  The test is done on exact integer sums:
-    |n*x - S| > k*sqrt(n*Q - S^2), squared on both sides.
+    |n*x - S| > k*sqrt(n*Q - S^2), squared on both sides.  Each window holds
+    one key's days, one row per day, so even the largest campaign is small.
     """
-    daily = daily_source_campaign_spend(union_ads(vk_ads, ya_ads)).withColumn("_n", _day_number(F.col("day")))
+    daily = daily.withColumn("_n", _day_number(F.col("day")))
     week = Window.partitionBy("utm_source", "utm_campaign").orderBy("_n").rangeBetween(-days, -1)
     exact = "decimal(38,0)"
     s = F.coalesce(F.sum("spent").over(week), F.lit(0)).cast(exact)
@@ -92,6 +93,11 @@ def build_spend_anomalies(vk_ads: DataFrame, ya_ads: DataFrame, days: int = 7, s
     )
 
 
+def build_spend_anomalies(vk_ads: DataFrame, ya_ads: DataFrame, days: int = 7, sigmas: int = 3) -> DataFrame:
+    """Campaign days whose spend departs from the previous week's by more than 3 sigma."""
+    return flag_anomalies(daily_source_campaign_spend(union_ads(vk_ads, ya_ads)), days, sigmas)
+
+
 def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     t = _feeds(spark, folder)
     return build_spend_anomalies(t.vk_ads, t.ya_ads)

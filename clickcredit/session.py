@@ -44,7 +44,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         folder = tempfile.mkdtemp(prefix="clickcredit-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder

@@ -25,6 +25,7 @@ from clickcredit.functions.rules import (
 from clickcredit.operators.attribution import leads_after_click
 from clickcredit.operators.spend import union_ads
 from clickcredit.operators.touches import pick_per_group
+from clickcredit.plans.spending import flag_anomalies
 from clickcredit.streaming.io import (
     new_run_folder,
     path_exists,
@@ -251,6 +252,74 @@ def stream_bot_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SPEND_KEY = ["utm_source", "utm_campaign"]
+
+
+def _null_safe_semi(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return left.join(right, cond, "left_semi")
+
+
+def start_spend_anomaly_alerts(spark: SparkSession, folder: str, run: str, days: int = 7, sigmas: int = 3,
+                               trigger=None) -> StreamingQuery:
+    """Alert once when a campaign day's spend departs from its previous week's.
+
+    Spend per (day, source, campaign) lives in the state store.  Each batch
+    upserts the totals it changed into the daily table, then re-tests only
+    the days a change can move: the changed day and the ``days`` after it,
+    whose baseline week now includes it.  The test reads the touched
+    campaigns' daily series, one row per day, so a batch costs what it
+    touches.  (day, campaign) pairs that fail the test and were not alerted
+    by an earlier batch are appended with the figures seen at that moment.
+    """
+    ads = union_ads(read_stream(spark, folder, "vk_ads"), read_stream(spark, folder, "ya_ads"))
+    spend = ads.groupBy(day("campaign_date").alias("day"), *SPEND_KEY).agg(F.sum("daily_spent").alias("spent"))
+    keys = ["day", *SPEND_KEY]
+    daily_path, alerts_path = f"{run}/daily", f"{run}/alerts"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        upsert_buckets(spark, batch, daily_path, keys)
+        if path_exists(spark, daily_path):
+            reach = batch.select(
+                F.explode(F.sequence(F.col("day"), F.date_add("day", days))).alias("day"), *SPEND_KEY
+            ).distinct()
+            series = _null_safe_semi(_table(spark, daily_path), batch.select(*SPEND_KEY).distinct(), SPEND_KEY)
+            fresh = _null_safe_semi(flag_anomalies(series, days, sigmas), reach, keys)
+            if path_exists(spark, alerts_path):
+                earlier = spark.read.parquet(alerts_path).where(F.col("batch") < batch_id).select(*keys)
+                cond = F.lit(True)
+                for k in keys:
+                    cond = cond & fresh[k].eqNullSafe(earlier[k])
+                fresh = fresh.join(earlier, cond, "left_anti")
+            write_batch_partition(fresh, alerts_path, batch_id)
+        batch.unpersist()
+
+    return _start(spend, run, on_batch, trigger=trigger)
+
+
+def read_spend_anomaly_alerts(spark: SparkSession, run: str) -> DataFrame:
+    """The alerts raised so far, with the batch that raised each."""
+    path = f"{run}/alerts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame(
+            [], "day date, utm_source string, utm_campaign string, spent bigint, mean_7d double, "
+                "std_7d double, alert_batch bigint"
+        )
+    return spark.read.parquet(path).withColumnRenamed("batch", "alert_batch").select(
+        "day", *SPEND_KEY, "spent", "mean_7d", "std_7d", "alert_batch"
+    )
+
+
+def stream_spend_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on campaign days whose spend departs from the previous week, from both ad streams."""
+    run = new_run_folder(spark, "spend_anomaly_alerts")
+    run_to_end(start_spend_anomaly_alerts(spark, folder, run))
+    return read_spend_anomaly_alerts(spark, run)
+
+
 # ------------------------------------------------------------ attribution
 
 def start_attributed_leads(spark: SparkSession, folder: str, run: str, trigger=None) -> StreamingQuery:

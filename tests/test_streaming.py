@@ -13,7 +13,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from clickcredit.plans import campaign
+from clickcredit.plans import campaign, spending
 from clickcredit.streaming import incremental, jobs
 from clickcredit.streaming.io import run_to_end
 
@@ -110,3 +110,29 @@ def test_stream_dedupe_emits_each_visit_once_across_runs(spark, source, scratch_
     run_to_end(jobs.start_dedupe_sessions(spark, folder, run))
     got = spark.read.parquet(f"{run}/table")
     assert same_rows(got, source["sessions"].distinct())
+
+
+def test_stream_spend_anomaly_alerts_match_the_batch_report_at_every_arrival(spark, source, scratch_dir):
+    folder, run = os.path.join(scratch_dir, "input"), os.path.join(scratch_dir, "run")
+    keys = ["day", "utm_source", "utm_campaign"]
+    flagged = set()
+    for part in range(3):
+        arrive({k: source[k] for k in ("vk_ads", "ya_ads")}, folder, part, 3)
+        run_to_end(jobs.start_spend_anomaly_alerts(spark, folder, run, sigmas=2))
+        t = campaign.load_tables(spark, folder, "vk_ads", "ya_ads")
+        now = spending.build_spend_anomalies(t.vk_ads, t.ya_ads, sigmas=2).select(*keys).collect()
+        flagged |= {tuple(r) for r in now}
+    alerts = [tuple(r) for r in jobs.read_spend_anomaly_alerts(spark, run).select(*keys).collect()]
+    assert alerts
+    assert len(alerts) == len(set(alerts))
+    # A pair is alerted exactly when it failed the test after some arrival.
+    assert set(alerts) == flagged
+
+
+def test_stream_spend_anomaly_alerts_in_one_batch_equal_the_report(spark, source, scratch_dir):
+    folder, run = os.path.join(scratch_dir, "input"), os.path.join(scratch_dir, "run")
+    arrive({k: source[k] for k in ("vk_ads", "ya_ads")}, folder, 0, 1)
+    run_to_end(jobs.start_spend_anomaly_alerts(spark, folder, run, sigmas=2))
+    t = campaign.load_tables(spark, folder, "vk_ads", "ya_ads")
+    expected = spending.build_spend_anomalies(t.vk_ads, t.ya_ads, sigmas=2)
+    assert same_rows(jobs.read_spend_anomaly_alerts(spark, run).drop("alert_batch"), expected)
