@@ -6,7 +6,19 @@ Every job is a function of ``(spark, folder)`` that reads the raw tables in
 
 from __future__ import annotations
 
-from clickcredit.plans import campaign, conversion, crediting, hygiene, leads, models, organic, paths, spending, traffic
+from clickcredit.plans import (
+    campaign,
+    conversion,
+    crediting,
+    dashboard,
+    hygiene,
+    leads,
+    models,
+    organic,
+    paths,
+    spending,
+    traffic,
+)
 from clickcredit.streaming import incremental
 from clickcredit.streaming import jobs as streaming
 
@@ -37,6 +49,8 @@ JOBS = {
     "daily_spend_pivot": organic.daily_spend_pivot,
     "organic_vs_spend": organic.organic_vs_spend,
     "spend_correlation": organic.spend_correlation,
+    # every dashboard output in one scheduled run
+    "dashboard_refresh": dashboard.dashboard_refresh,
     # input hygiene
     "dedupe_sessions": hygiene.dedupe_sessions,
     "dedupe_leads": hygiene.dedupe_leads,
