@@ -18,6 +18,7 @@ from clickcredit.functions.rules import LOST_STATUS, WON_STATUS, is_paid, is_pur
 from clickcredit.operators.scan import keyed_running_sums
 from clickcredit.operators.spend import pivot_spend, union_ads
 from clickcredit.plans.organic import build_daily_organic_visitors
+from clickcredit.session import checkpoint_dir
 from clickcredit.sources.tables import load_tables
 
 HOLDOUT_FRACTION = 0.2
@@ -86,13 +87,22 @@ def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def build_purchase_propensity_model(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def build_purchase_propensity_model(sessions: DataFrame, leads: DataFrame, rounds: int = 60,
+                                    step: float = 0.1) -> DataFrame:
     """Score every distinct lead's chance of becoming a purchase.
 
     Trains gradient-boosted trees on closed leads outside a deterministic
     holdout fifth (chosen by lead id before training) and scores all leads.
     """
-    features = lead_features(sessions, leads).withColumn("holdout", F.col("closed") & holdout_flag(F.col("lead_id")))
+    checkpoint_dir(sessions.sparkSession)
+    # Index fitting, every boosting round and the scoring read the features;
+    # writing them once to the shared checkpoint folder keeps the visit
+    # history from being re-joined for each pass.
+    features = (
+        lead_features(sessions, leads)
+        .withColumn("holdout", F.col("closed") & holdout_flag(F.col("lead_id")))
+        .checkpoint(eager=True)
+    )
     numeric = ["visits_before", "paid_before", "organic_before", "log_days_since_first", "has_visit",
                "log_visits", "hour"]
     pipeline = Pipeline(
@@ -101,7 +111,7 @@ def build_purchase_propensity_model(sessions: DataFrame, leads: DataFrame) -> Da
             OneHotEncoder(inputCols=["format_ix", "weekday_ix"], outputCols=["format_vec", "weekday_vec"],
                           handleInvalid="keep"),
             VectorAssembler(inputCols=["format_vec", "weekday_vec", *numeric], outputCol="features"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, stepSize=0.1, seed=11),
+            GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=4, stepSize=step, seed=11),
         ]
     )
     training = features.where(F.col("closed") & ~F.col("holdout"))
