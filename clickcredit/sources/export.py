@@ -10,6 +10,8 @@ construction (they end in a limit).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CSV_OPTIONS = {
     "header": "true",
@@ -27,9 +29,28 @@ def export_csv(report: DataFrame, path: str, *, mode: str = "overwrite") -> None
     report.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+# On read Spark turns both an empty field and a quoted empty field into NULL
+# when nullValue is empty; quoted empties are read as this marker instead and
+# turned back into empty strings.
+_EMPTY_MARK = "\u0000empty\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
+
+
 def read_csv_export(spark, path: str, schema) -> DataFrame:
-    """Read back a report written by :func:`export_csv` with its schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read back a report written by :func:`export_csv` with its schema.
+
+    NULL and the empty string stay apart; timestamps come back to the
+    millisecond the export keeps.
+    """
+    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=()) -> None:
