@@ -14,9 +14,11 @@ a task of one write instead of the whole lineage.  The histogram has one row
 per distinct delay and the series one row per day, so what is derived from
 them stays small however large the tables grow.
 
-Every output goes to ``<out>/<name>``.  The manifest (output, path, rows) is
-written last, so a refresh cut off half way is recognised by its missing
-manifest and readers keep using the previous complete one.
+Every output goes to ``<out>/<name>``, and ``out`` must be a new folder per
+refresh (a dated folder, say): a refresh never writes over an earlier one.
+The manifest (output, path, rows) is written last, so a refresh cut off half
+way is recognised by its missing manifest and readers keep using the previous
+complete one.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from clickcredit.plans.campaign import build_campaign_funnel, build_unit_costs
 from clickcredit.plans.organic import build_organic_vs_spend, build_spend_correlation
 from clickcredit.session import checkpoint_dir
 from clickcredit.sources.tables import load_tables
+from clickcredit.streaming.io import path_exists
 
 MANIFEST = "_manifest"
 
@@ -60,8 +63,10 @@ def refresh_dashboard(spark: SparkSession, folder: str, out: str) -> DataFrame:
     convert and the cumulative curve count; the plain histogram and buckets
     drop it, exactly as their standalone reports do.
     """
-    t = load_tables(spark, folder)
     out = out.rstrip("/")
+    if path_exists(spark, out):
+        raise FileExistsError(f"{out} already exists; give each refresh a new folder")
+    t = load_tables(spark, folder)
     written: dict[str, DataFrame] = {}
 
     histogram = _write(

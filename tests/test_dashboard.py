@@ -34,3 +34,10 @@ def test_refresh_writes_every_output_like_its_report(spark, data_root, scratch_d
 def test_reading_a_refresh_without_manifest_fails(spark, scratch_dir):
     with pytest.raises(Exception):
         read_dashboard_output(spark, os.path.join(scratch_dir, "never-written"), "unit_costs")
+
+
+def test_a_refresh_never_writes_over_an_earlier_one(spark, data_root, scratch_dir):
+    out = os.path.join(scratch_dir, "taken")
+    os.makedirs(out)
+    with pytest.raises(FileExistsError):
+        refresh_dashboard(spark, f"{data_root}/sf0.001", out)
