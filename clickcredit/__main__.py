@@ -5,8 +5,8 @@
     python -m clickcredit run paid_click_leads --tables /data/marketing --out /data/exports/top --csv
     python -m clickcredit dashboard --tables /data/marketing --out /data/dashboard/2024-03-01
 
-Under ``spark-submit`` the session takes the cluster's settings; the
-recommended adaptive-execution settings fill in only what is unset.
+Under ``spark-submit`` the session keeps the cluster's settings; the
+recommended adaptive-execution settings fill in only what the cluster left unset.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ import argparse
 from pyspark.sql import SparkSession
 
 from clickcredit.jobs import JOBS
-from clickcredit.session import tuned
+from clickcredit.session import fill_recommended
 from clickcredit.sources.export import export_csv, write_table
 
 
 def _session() -> SparkSession:
-    return tuned(SparkSession.builder.appName("clickcredit")).getOrCreate()
+    return fill_recommended(SparkSession.builder.appName("clickcredit").getOrCreate())
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -3,7 +3,9 @@
 Adaptive execution re-plans joins and partition counts from runtime sizes:
 a side is broadcast only when its measured size is under the threshold, and a
 skewed join partition (a click bot's leads) is split.  These are settings a
-cluster would carry in its defaults; :func:`tuned` only fills in what is unset.
+cluster would carry in its defaults: :func:`fill_recommended` sets on a
+running session only the ones the cluster left unset, and :func:`tuned` puts
+all of them on a builder for a session of one's own (tests, local runs).
 """
 
 from __future__ import annotations
@@ -29,6 +31,15 @@ def tuned(builder: SparkSession.Builder) -> SparkSession.Builder:
     return builder
 
 
+def fill_recommended(spark: SparkSession) -> SparkSession:
+    """Set each of :data:`RECOMMENDED_CONF` the cluster's configuration does not name."""
+    configured = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

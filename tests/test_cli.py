@@ -29,3 +29,15 @@ def test_run_csv_keeps_the_ranked_order(spark, data_root, scratch_dir):
 def test_list_prints_every_job(capsys):
     main(["list"])
     assert capsys.readouterr().out.split() == list(JOBS)
+
+
+def test_recommended_settings_never_override_the_cluster(spark):
+    from clickcredit.session import RECOMMENDED_CONF, fill_recommended
+
+    configured = spark.sparkContext.getConf()
+    before = {k: spark.conf.get(k) for k in RECOMMENDED_CONF if configured.contains(k)}
+    fill_recommended(spark)
+    assert {k: spark.conf.get(k) for k in before} == before
+    for key, value in RECOMMENDED_CONF.items():
+        if not configured.contains(key):
+            assert spark.conf.get(key) == value
