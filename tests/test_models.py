@@ -353,3 +353,22 @@ def test_forecast_on_the_tables_covers_the_next_two_weeks(spark, data_root, scal
     days = sorted(r.cam_date for r in out)
     assert len(days) == 14 and all((b - a).days == 1 for a, b in zip(days, days[1:]))
     assert all(r.organic_forecast >= 0 for r in out)
+
+
+def test_collapsed_path_of_a_bot_spanning_many_slices(spark):
+    start = dt.datetime(2024, 3, 1)
+    # A made-up bot: long runs of one channel, broken by a few other visits.
+    rows = []
+    for i in range(3000):
+        source = "vk" if (i // 700) % 2 == 0 else "yandex"
+        rows.append(("bot", start + dt.timedelta(minutes=i), source, "cpc", "x"))
+    rows += [("bot", start + dt.timedelta(minutes=1500, seconds=30), "google", "organic", None)]
+    rows += [("human", start, "google", "organic", None), ("human", start, "google", "organic", None)]
+    sessions = sessions_df(spark, rows)
+    got = {r.visitor_id: r.path for r in paths.ordered_channels(sessions, collapse=True).collect()}
+    full = {r.visitor_id: r.path for r in paths.ordered_channels(sessions).collect()}
+    for v, path in full.items():
+        assert got[v] == [c for i, c in enumerate(path) if i == 0 or c != path[i - 1]]
+    assert got["human"] == ["google / organic"]
+    assert got["bot"][:3] == ["vk / cpc", "yandex / cpc", "vk / cpc"]
+    assert "google / organic" in got["bot"] and len(full["bot"]) == 3001
