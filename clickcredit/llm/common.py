@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcredit.session import checkpoint_dir
 
@@ -23,3 +26,19 @@ def kept(frame: DataFrame) -> DataFrame:
 def words(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8, split at ASCII white space only."""
     return text.encode("utf-8").split() if text else []
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``stored`` marked for broadcast if it has at most ``max_rows`` rows; else as it is, for a shuffled join.
+
+    Meant for a few numbers a row, read from a table or from :func:`kept`, so that counting is cheap.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like :func:`kept`, but as a compressed Parquet table: for texts and other bulky columns."""
+    spark = frame.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4()}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

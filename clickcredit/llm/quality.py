@@ -63,6 +63,11 @@ def _statistics(text: str | None) -> tuple[int, ...]:
     )
 
 
+def _all_statistics(texts: pd.Series) -> pd.DataFrame:
+    names = [field.split()[0] for field in _STATISTICS.split(", ")]
+    return pd.DataFrame([_statistics(t) for t in texts], columns=names, dtype="int64")
+
+
 def text_statistics(text: Column | str) -> Column:
     """Rule statistics of each text; all zero for a NULL or wordless one.
 
@@ -70,13 +75,7 @@ def text_statistics(text: Column | str) -> Column:
     characters, ``n_dup_lines`` lines equal to an earlier one, ``n_repeat_words`` words in
     eight-word windows that occur twice or more, ``n_capitals`` the letters A-Z.
     """
-
-    @F.pandas_udf(_STATISTICS)
-    def statistics(texts: pd.Series) -> pd.DataFrame:
-        names = [field.split()[0] for field in _STATISTICS.split(", ")]
-        return pd.DataFrame([_statistics(t) for t in texts], columns=names, dtype="int64")
-
-    return statistics(text)
+    return F.pandas_udf(_all_statistics, _STATISTICS)(text)
 
 
 def _features(statistics: pd.DataFrame) -> np.ndarray:
@@ -177,49 +176,37 @@ def fit_forest(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     return replace(forest, threshold=float(threshold))
 
 
-def anomaly_score(statistics: Column, forest: IsolationForest | None) -> Column:
-    """Isolation score of a column of :func:`text_statistics`; zero without a forest."""
-    if forest is None:
-        return F.lit(0.0)
-
-    @F.pandas_udf("double")
-    def score(statistics: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.score(_features(statistics)))
-
-    return score(statistics)
+def quality_verdict(text: Column | str, forest: IsolationForest | None) -> Column:
+    """A struct of a text's rule statistics and verdict.
 
+    Beside the statistics it holds ``base_failed`` (under 20 words, or over 30 percent of
+    them in repeated windows), ``anomaly_score`` (0 to 1; 0 without a forest) and ``kept``:
+    false if a fixed rule fails or the score exceeds the calibrated threshold.  NULL and
+    wordless texts fail.
+    """
 
-def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with a struct column ``quality_verdict`` added.
+    @F.pandas_udf(_STATISTICS + ", base_failed boolean, anomaly_score double, kept boolean")
+    def verdict(texts: pd.Series) -> pd.DataFrame:
+        rows = _all_statistics(texts)
+        n = rows["n_words"]
+        failed = (n < MIN_WORDS) | (100 * rows["n_repeat_words"] > MAX_REPEAT_PERCENT * n)
+        score = forest.score(_features(rows)) if forest else np.zeros(len(rows))
+        kept = ~failed & (score <= (forest.threshold if forest else math.inf))
+        return rows.assign(base_failed=failed, anomaly_score=score, kept=kept)
 
-    It holds the rule statistics, ``base_failed`` (under 20 words, or over 30 percent of
-    them in repeated windows), the anomaly score and ``kept``: false if a fixed rule fails
-    or the score exceeds the calibrated threshold.  NULL and wordless texts fail.
-    """
-    forest = fit_forest(documents, labels)
-    limit = forest.threshold if forest else math.inf
-    s = F.col("_statistics")
-    failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEAT_PERCENT * s["n_words"])
-    return (
-        documents.withColumn("_statistics", text_statistics("text"))
-        .withColumn("_score", anomaly_score(s, forest))
-        .withColumn("quality_verdict", F.struct(
-            "_statistics.*", failed.alias("base_failed"), F.col("_score").alias("anomaly_score"),
-            (~failed & (F.col("_score") <= F.lit(limit))).alias("kept"),
-        ))
-        .drop("_statistics", "_score")
-    )
+    return verdict(text)
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass :func:`judged`, columns unchanged."""
-    return judged(documents, labels).where("quality_verdict.kept").select(documents.columns)
+    """The documents whose :func:`quality_verdict` is ``kept``, columns unchanged."""
+    return documents.where(quality_verdict("text", fit_forest(documents, labels))["kept"])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Statistics and verdict for every document."""
-    rows = judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    v = "quality_verdict."
-    return rows.select("doc_id", *(v + c for c in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly_score",
-    )))
+    """Rule statistics and verdict for every document."""
+    documents = read_table(spark, folder, "documents")
+    forest = fit_forest(documents, read_table(spark, folder, "labels"))
+    return documents.select("doc_id", quality_verdict("text", forest).alias("v")).select(
+        "doc_id", "v.n_words", "v.word_chars", "v.n_symbols", "v.n_dup_lines", "v.n_repeat_words",
+        "v.base_failed", "v.kept", "v.anomaly_score",
+    )

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.common import kept, read_table, words
+from clickcredit.llm.common import broadcast_if_small, kept, read_table, words
 from clickcredit.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -210,7 +210,7 @@ def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_col
     groups = near_duplicates(documents, id_column, text_column)
     copies = kept(groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct())
     named = F.col(f"`{id_column}`").isNotNull()
-    single = documents.where(named).join(copies, id_column, "left_anti").dropDuplicates([id_column])
+    single = documents.where(named).join(broadcast_if_small(copies), id_column, "left_anti").dropDuplicates([id_column])
     return single.select(documents.columns).union(documents.where(~named))
 
 
