@@ -14,7 +14,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -81,11 +81,25 @@ def _cut_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator
         yield finished()
 
 
+_WORD_TOKENS = "home long, n_words int, numbers binary, n_tokens binary, tokens binary"
+
+
 def _encode_words(batches: Iterator[pd.DataFrame], ranks: Broadcast) -> Iterator[pd.DataFrame]:
+    """Encode words that come in order, each distinct one once; a row per block holds its words' tokens."""
     coder = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks.value, special_tokens={})
+    last, last_ids = None, []
     for batch in batches:
-        tokens = (np.array(coder.encode_ordinary(word), "<u4").tobytes() for word in batch["word"])
-        yield batch.assign(tokens=list(tokens))
+        which, distinct = pd.factorize(batch["word"])
+        ids = [last_ids if word == last else coder.encode_ordinary(word) for word in distinct[:1]]
+        ids += map(coder.encode_ordinary, distinct[1:])
+        last, last_ids = distinct[-1], ids[-1]
+        length = np.array([len(i) for i in ids], np.int64)
+        start, values = np.cumsum(length) - length, np.fromiter(chain.from_iterable(ids), np.uint32)
+        rows = []
+        for block, at in batch.groupby("block").indices.items():
+            tokens = _gather(values, start, length, which[at])
+            rows.append((block, len(at), _pack(batch["number"].to_numpy()[at]), _pack(length[which[at]]), _pack(tokens)))
+        yield pd.DataFrame(rows, columns=[field.split()[0] for field in _WORD_TOKENS.split(", ")])
 
 
 def _gather(values: np.ndarray, start: np.ndarray, length: np.ndarray, which: np.ndarray) -> np.ndarray:
@@ -96,10 +110,14 @@ def _gather(values: np.ndarray, start: np.ndarray, length: np.ndarray, which: np
 
 
 def _reassemble(texts: pa.Table, words: pa.Table, schema: pa.Schema) -> pa.Table:
-    order = np.argsort(words["number"].to_numpy())
-    tokens = words["tokens"].take(pa.array(order)).to_pylist()
-    length = np.array([len(t) // 4 for t in tokens], np.int64)
-    start, values = np.cumsum(length) - length, np.frombuffer(b"".join(tokens), "<u4")
+    n = sum(words["n_words"].to_pylist())
+    length, start, values, end = np.zeros(n, np.int64), np.zeros(n, np.int64), [np.zeros(0, np.uint32)], 0
+    for known, *packed in zip(*(words[name].to_pylist() for name in ("n_words", "numbers", "n_tokens", "tokens"))):
+        number, size = (_unpack(part, known) for part in packed[:2])
+        length[number], start[number] = size, end + np.cumsum(size) - size
+        values.append(_unpack(packed[2], int(size.sum())))
+        end += len(values[-1])
+    values = np.concatenate(values)
     found = []
     for packed, n in zip(texts["codes"].to_pylist(), texts["n_words"].to_pylist()):
         found.append(_gather(values, start, length, _unpack(packed, n)).tobytes() if n else b"")
@@ -121,8 +139,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     cut = stored(documents.select("doc_id", "text").mapInArrow(partial(_cut_texts, schema=cut_schema), _CUT.format(kind.simpleString())))
     words = cut.where("words is not null").select("block", F.posexplode("words").alias("number", "word"))
     shared = spark.sparkContext.broadcast(ranks)
-    encoded = stored(words.select("word").distinct().mapInPandas(partial(_encode_words, ranks=shared), "word string, tokens binary"))
-    numbered = words.join(encoded, "word").select(F.col("block").alias("home"), "number", "tokens")
+    numbered = words.repartition("word").sortWithinPartitions("word").mapInPandas(partial(_encode_words, ranks=shared), _WORD_TOKENS)
     texts = cut.where("words is null").select("block", "doc_id", "n_words", "codes")
     result = pa.schema([("doc_id", arrow), ("tokens", pa.binary())])
 
