@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.functions.rules import LOST_STATUS, WON_STATUS, is_paid, is_purchase, wall_clock_micros
@@ -93,6 +93,7 @@ def build_purchase_propensity_model(sessions: DataFrame, leads: DataFrame, round
 
     Trains gradient-boosted trees on closed leads outside a deterministic
     holdout fifth (chosen by lead id before training) and scores all leads.
+    Without a closed lead to learn from, every lead scores one half.
     """
     checkpoint_dir(sessions.sparkSession)
     # Index fitting, every boosting round and the scoring read the features;
@@ -115,6 +116,8 @@ def build_purchase_propensity_model(sessions: DataFrame, leads: DataFrame, round
         ]
     )
     training = features.where(F.col("closed") & ~F.col("holdout"))
+    if training.isEmpty():
+        return features.select("lead_id", F.lit(0.5).alias("probability"), F.coalesce("holdout", F.lit(False)).alias("holdout"))
     model = pipeline.fit(training)
     scored = model.transform(features)
     return scored.select(
@@ -137,19 +140,20 @@ def build_organic_traffic_forecast(sessions: DataFrame, vk_ads: DataFrame, ya_ad
     A linear model of weekday, trend and same-day total spend is fitted to the
     daily history (one row per day).  Planned spend for each future day is
     the mean daily spend of the last ``planning_days`` days of history.
-    Forecasts below zero are cut to zero.  Days with under a tenth of the
-    median daily volume (a stray visit with a wrong client clock) are left out
-    so they cannot move the end of the history.
+    Forecasts below zero are cut to zero.  The history ends on the last day that
+    the ad feeds cover (without ads, of the visits): they are dated by the platforms, so a visit stamped
+    ahead by a wrong client clock cannot move its end.  Every day up to then
+    counts, however quiet.
     """
     daily = build_daily_organic_visitors(sessions).where(F.col("cam_date").isNotNull())
-    median = F.percentile_approx("organic_sessions", 0.5).over(Window.partitionBy())
-    organic = daily.withColumn("_median", median).where(F.col("organic_sessions") * 10 >= F.col("_median")).drop("_median")
     spend = pivot_spend(union_ads(vk_ads, ya_ads)).select(F.col("cam_date").alias("spend_date"), "total_spent")
+    last = F.coalesce(spend.agg(F.max("spend_date")).scalar(), daily.agg(F.max("cam_date")).scalar())
+    organic = daily.where(F.col("cam_date") <= last)
     history = organic.join(spend, F.col("cam_date") == F.col("spend_date"), "left").select(
         "cam_date", F.col("organic_sessions").cast("double").alias("label"),
         F.coalesce("total_spent", F.lit(0)).cast("double").alias("spend"),
     )
-    recent = history.withColumn("_last", F.max("cam_date").over(Window.partitionBy()))
+    recent = history.withColumn("_last", last)
     plan = recent.where(F.datediff("_last", "cam_date") < planning_days).agg(
         F.avg("spend").alias("planned"), F.max("_last").alias("_last")
     )

@@ -79,7 +79,7 @@ def flag_anomalies(daily: DataFrame, days: int = 7, sigmas: int = 3) -> DataFram
     week = Window.partitionBy("utm_source", "utm_campaign").orderBy("_n").rangeBetween(-days, -1)
     exact = "decimal(38,0)"
     s = F.coalesce(F.sum("spent").over(week), F.lit(0)).cast(exact)
-    q = F.coalesce(F.sum(F.col("spent") * F.col("spent")).over(week), F.lit(0)).cast(exact)
+    q = F.coalesce(F.sum(F.col("spent").cast("decimal(19,0)") * F.col("spent").cast("decimal(19,0)")).over(week), F.lit(0)).cast(exact)
     stats = daily.select("day", "utm_source", "utm_campaign", "spent", s.alias("_s"), q.alias("_q"))
     spread = F.lit(days) * F.col("_q") - F.col("_s") * F.col("_s")
     gap = F.lit(days) * F.col("spent").cast(exact) - F.col("_s")
@@ -120,7 +120,7 @@ def build_spend_without_traffic(sessions: DataFrame, vk_ads: DataFrame, ya_ads:
         F.col("source").alias("utm_source"),
         F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"),
-    )
+    ).distinct()
     return spend.join(visited, ["campaign_day", *UTM], "left_anti")
 
 

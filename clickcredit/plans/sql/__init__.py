@@ -11,11 +11,22 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+#: Maintained tables return what the report computed once over all input does.
+SAME_RESULT = {
+    "incremental_campaign_daily": "campaign_daily",
+    "stream_attributed_leads": "attributed_leads",
+    "stream_campaign_spend": "campaign_spend",
+    "stream_daily_organic_visitors": "daily_organic_visitors",
+    "stream_last_paid_touch": "visitor_last_paid_touch",
+    "stream_unique_visitors_by_key": "unique_visitors_by_key",
+}
 
 
 def statement_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted([*(p.stem for p in _HERE.glob("*.sql")), *SAME_RESULT])
 
 
 def statement(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL of a query; ``{campaign_daily}`` in a statement stands for that query's own."""
+    text = (_HERE / f"{SAME_RESULT.get(name, name)}.sql").read_text(encoding="utf-8")
+    return text.replace("{campaign_daily}", statement("campaign_daily")) if "{campaign_daily}" in text else text

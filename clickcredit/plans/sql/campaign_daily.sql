@@ -1,60 +1,44 @@
--- Daily campaign table under last-paid-click attribution, with cost from both ad feeds.
-WITH ranked AS (
-    SELECT
-        visitor_id, visit_date, source, medium, campaign,
-        row_number() OVER (
-            PARTITION BY visitor_id
-            ORDER BY visit_date DESC NULLS FIRST,
-                     source ASC NULLS LAST, medium ASC NULLS LAST, campaign ASC NULLS LAST
-        ) AS pick
+-- Per click day and campaign: visitors whose last paid click it was, what followed, and the day's spend.
+WITH click AS (
+    SELECT DISTINCT ON (visitor_id)
+        visitor_id, visit_date AS clicked_at, CAST(visit_date AS DATE) AS visit_date,
+        source AS utm_source, medium AS utm_medium, campaign AS utm_campaign
     FROM sessions
     WHERE medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
+    ORDER BY
+        visitor_id, clicked_at DESC NULLS FIRST,
+        utm_source NULLS LAST, utm_medium NULLS LAST, utm_campaign NULLS LAST
 ),
-attributed AS (
+deal AS (
     SELECT
-        c.visitor_id, CAST(c.visit_date AS DATE) AS visit_date,
-        c.source AS utm_source, c.medium AS utm_medium, c.campaign AS utm_campaign,
-        l.lead_id, l.amount,
-        (coalesce(l.status_id = 142, false)
-            OR coalesce(l.closing_reason = 'Успешно реализовано', false)) AS bought
-    FROM ranked AS c
-    LEFT JOIN leads AS l
-        ON c.visitor_id = l.visitor_id AND c.visit_date <= l.created_at
-    WHERE c.pick = 1
-),
-visitors AS (
-    SELECT visit_date, utm_source, utm_medium, utm_campaign, count(visitor_id) AS visitors_count
-    FROM attributed
-    GROUP BY ALL
+        visitor_id, lead_id, created_at,
+        status_id IS NOT DISTINCT FROM 142
+            OR closing_reason IS NOT DISTINCT FROM 'Успешно реализовано' AS won,
+        amount
+    FROM leads
 ),
-outcomes AS (
+spend AS (
     SELECT
-        visit_date, utm_source, utm_medium, utm_campaign,
-        count(lead_id) AS leads_count,
-        count(CASE WHEN bought THEN 1 END) AS purchases_count,
-        sum(CASE WHEN bought THEN amount END) AS revenue
-    FROM attributed
+        CAST(campaign_date AS DATE) AS visit_date, utm_source, utm_medium, utm_campaign,
+        CAST(sum(daily_spent) AS BIGINT) AS total_cost
+    FROM (FROM vk_ads UNION ALL FROM ya_ads)
     GROUP BY ALL
 ),
-spend AS (
+campaign AS (
     SELECT
-        CAST(campaign_date AS DATE) AS visit_date, utm_source, utm_medium, utm_campaign,
-        sum(daily_spent) AS total_cost
-    FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads)
+        visit_date, count(click.visitor_id) AS visitors_count, utm_source, utm_medium, utm_campaign,
+        count(lead_id) AS leads, count(*) FILTER (WHERE won) AS purchases,
+        CAST(sum(amount) FILTER (WHERE won) AS BIGINT) AS earned,
+        -- A group with a missing day or tag has visitors only: nothing can be matched to it.
+        bool_and((visit_date IS NOT NULL) AND (utm_source IS NOT NULL) AND (utm_campaign IS NOT NULL)) AS complete
+    FROM click
+    LEFT JOIN deal ON deal.visitor_id = click.visitor_id AND created_at >= clicked_at
     GROUP BY ALL
 )
 SELECT
-    v.visit_date,
-    CAST(v.visitors_count AS BIGINT) AS visitors_count,
-    v.utm_source, v.utm_medium, v.utm_campaign,
-    CAST(s.total_cost AS BIGINT) AS total_cost,
-    CAST(o.leads_count AS BIGINT) AS leads_count,
-    CAST(o.purchases_count AS BIGINT) AS purchases_count,
-    CAST(o.revenue AS BIGINT) AS revenue
-FROM visitors AS v
-LEFT JOIN outcomes AS o
-    ON v.visit_date = o.visit_date AND v.utm_source = o.utm_source
-    AND v.utm_medium = o.utm_medium AND v.utm_campaign = o.utm_campaign
-LEFT JOIN spend AS s
-    ON v.visit_date = s.visit_date AND v.utm_source = s.utm_source
-    AND v.utm_medium = s.utm_medium AND v.utm_campaign = s.utm_campaign
+    visit_date, visitors_count, utm_source, utm_medium, utm_campaign, total_cost,
+    CASE WHEN complete THEN leads END AS leads_count,
+    CASE WHEN complete THEN purchases END AS purchases_count,
+    CASE WHEN complete THEN earned END AS revenue
+FROM campaign
+LEFT JOIN spend USING (visit_date, utm_source, utm_medium, utm_campaign)

@@ -1,64 +1,9 @@
 -- The fifteen best click days and campaigns by attributed revenue.
-WITH ranked AS (
-    SELECT
-        visitor_id, visit_date, source, medium, campaign,
-        row_number() OVER (
-            PARTITION BY visitor_id
-            ORDER BY visit_date DESC NULLS FIRST,
-                     source ASC NULLS LAST, medium ASC NULLS LAST, campaign ASC NULLS LAST
-        ) AS pick
-    FROM sessions
-    WHERE medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
-),
-attributed AS (
-    SELECT
-        c.visitor_id, CAST(c.visit_date AS DATE) AS visit_date,
-        c.source AS utm_source, c.medium AS utm_medium, c.campaign AS utm_campaign,
-        l.lead_id, l.amount,
-        (coalesce(l.status_id = 142, false)
-            OR coalesce(l.closing_reason = 'Успешно реализовано', false)) AS bought
-    FROM ranked AS c
-    LEFT JOIN leads AS l
-        ON c.visitor_id = l.visitor_id AND c.visit_date <= l.created_at
-    WHERE c.pick = 1
-),
-visitors AS (
-    SELECT visit_date, utm_source, utm_medium, utm_campaign, count(visitor_id) AS visitors_count
-    FROM attributed
-    GROUP BY ALL
-),
-outcomes AS (
-    SELECT
-        visit_date, utm_source, utm_medium, utm_campaign,
-        count(lead_id) AS leads_count,
-        count(CASE WHEN bought THEN 1 END) AS purchases_count,
-        sum(CASE WHEN bought THEN amount END) AS revenue
-    FROM attributed
-    GROUP BY ALL
-),
-spend AS (
-    SELECT
-        CAST(campaign_date AS DATE) AS visit_date, utm_source, utm_medium, utm_campaign,
-        sum(daily_spent) AS total_cost
-    FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads)
-    GROUP BY ALL
+SELECT *
+FROM (
+{campaign_daily}
 )
-SELECT
-    v.visit_date,
-    CAST(v.visitors_count AS BIGINT) AS visitors_count,
-    v.utm_source, v.utm_medium, v.utm_campaign,
-    CAST(s.total_cost AS BIGINT) AS total_cost,
-    CAST(o.leads_count AS BIGINT) AS leads_count,
-    CAST(o.purchases_count AS BIGINT) AS purchases_count,
-    CAST(o.revenue AS BIGINT) AS revenue
-FROM visitors AS v
-LEFT JOIN outcomes AS o
-    ON v.visit_date = o.visit_date AND v.utm_source = o.utm_source
-    AND v.utm_medium = o.utm_medium AND v.utm_campaign = o.utm_campaign
-LEFT JOIN spend AS s
-    ON v.visit_date = s.visit_date AND v.utm_source = s.utm_source
-    AND v.utm_medium = s.utm_medium AND v.utm_campaign = s.utm_campaign
 ORDER BY
-    revenue DESC NULLS LAST, visit_date ASC NULLS LAST, visitors_count DESC NULLS LAST,
-    utm_source ASC NULLS LAST, utm_medium ASC NULLS LAST, utm_campaign ASC NULLS LAST
+    revenue DESC NULLS LAST, visit_date NULLS LAST, visitors_count DESC NULLS LAST,
+    utm_source NULLS LAST, utm_medium NULLS LAST, utm_campaign NULLS LAST
 LIMIT 15

@@ -6,17 +6,15 @@ lost or doubled input.  A new paid click can move a visitor, with all its
 leads, out of an earlier day's group, so each batch rebuilds every click day
 its rows can touch:
 
-1. the days of the touched visitors' old clicks and new clicks and the spend
-   days of the batch are written first, as the batch's log entry;
-2. the click table is merged (a visitor keeps its best paid click), and the
-   batch's leads and spend rows are stored under their batch id;
-3. the table is rebuilt for the logged days from the stored state and those
-   day partitions are overwritten.
-
-Every step is idempotent per batch id, and a replayed batch reads its log
-entry instead of recomputing it from already-updated clicks.  A day left with
-no group keeps one marker row, which readers drop, so no partition is ever
-deleted.
+1. each touched visitor's best paid click is picked from the batch and from the
+   clicks that earlier batches stored, and written with the batch's leads and
+   spend rows to folders of the batch's own;
+2. the table is rebuilt for the days of the old clicks, the new clicks and the
+   batch's spend, and those day partitions are overwritten.
+
+A replayed batch reads only what earlier batches stored, so it finds the same
+days and writes the same rows.  A day left with no group keeps one marker row,
+which readers drop, so no partition is ever deleted.
 """
 
 from __future__ import annotations
@@ -32,10 +30,11 @@ from clickcredit.plans.campaign import attributed_outcomes
 from clickcredit.sources.schemas import ADS, LEADS, SESSIONS
 from clickcredit.streaming.io import (
     new_run_folder,
+    newest_rows,
+    null_safe_semi,
     path_exists,
     read_stream,
     run_to_end,
-    upsert_buckets,
     write_batch_partition,
 )
 from clickcredit.streaming.jobs import AVAILABLE_NOW, _session_pick
@@ -74,10 +73,6 @@ def _unprefix(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(c[len(prefix):]) for c in df.columns if c.startswith(prefix)])
 
 
-def _stored(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket", "batch") if path_exists(spark, path) else empty
-
-
 def _as_session_rows(clicks: DataFrame) -> DataFrame:
     return clicks.select(
         "visitor_id", "visit_date", F.col("utm_source").alias("source"),
@@ -89,7 +84,7 @@ def start_incremental_campaign_daily(spark: SparkSession, folder: str, run: str,
                                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start maintaining the daily campaign table under ``run`` from the tables in ``folder``."""
     clicks_path, leads_path, spend_path = f"{run}/clicks", f"{run}/leads", f"{run}/spend"
-    log_path, out_path = f"{run}/affected_days", f"{run}/table"
+    out_path = f"{run}/table"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -97,35 +92,29 @@ def start_incremental_campaign_daily(spark: SparkSession, folder: str, run: str,
         new_leads = _unprefix(batch.where(F.col("kind") == "lead"), "l_")
         new_spend = _unprefix(batch.where(F.col("kind") == "spend"), "a_")
         touched = visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
-        empty_clicks = _session_pick(visits.limit(0))
-        known = _stored(spark, clicks_path, empty_clicks).join(touched, "visitor_id", "left_semi")
+        known = _session_pick(visits.limit(0))
+        if path_exists(spark, clicks_path):
+            known = null_safe_semi(newest_rows(spark, clicks_path, ["visitor_id"], batch_id), touched, ["visitor_id"])
         best = _session_pick(
             visits.select("visitor_id", "visit_date", "source", "medium", "campaign").unionByName(_as_session_rows(known))
         ).checkpoint(eager=True)
-
-        logged = path_exists(spark, log_path) and (
-            spark.read.parquet(log_path).where(F.col("batch") == batch_id).limit(1).count() > 0
+        days = (
+            known.select(day("visit_date").alias("day"))
+            .unionByName(best.select(day("visit_date").alias("day")))
+            .unionByName(new_spend.select(day("campaign_date").alias("day")))
+            .distinct()
+            .checkpoint(eager=True)
         )
-        if not logged:
-            days = (
-                known.select(day("visit_date").alias("day"))
-                .unionByName(best.select(day("visit_date").alias("day")))
-                .unionByName(new_spend.select(day("campaign_date").alias("day")))
-                .distinct()
-            )
-            write_batch_partition(days, log_path, batch_id)
-        days = spark.read.parquet(log_path).where(F.col("batch") == batch_id).select("day")
-
-        upsert_buckets(spark, best, clicks_path, ["visitor_id"])
+        write_batch_partition(best, clicks_path, batch_id)
         write_batch_partition(new_leads, leads_path, batch_id)
         write_batch_partition(new_spend, spend_path, batch_id)
 
-        clicks = _stored(spark, clicks_path, empty_clicks).join(
+        clicks = newest_rows(spark, clicks_path, ["visitor_id"]).join(
             days, day("visit_date").eqNullSafe(days["day"]), "left_semi"
         )
-        leads = _stored(spark, leads_path, new_leads.limit(0)).join(clicks.select("visitor_id"), "visitor_id", "left_semi")
+        leads = null_safe_semi(spark.read.parquet(leads_path).drop("batch"), clicks, ["visitor_id"])
         outcomes = attributed_outcomes(leads_after_click(clicks, leads))
-        spend = campaign_spend(_stored(spark, spend_path, new_spend.limit(0))).select(
+        spend = campaign_spend(spark.read.parquet(spend_path).drop("batch")).select(
             F.col("campaign_day").alias("_day"), *[F.col(c).alias(f"_{c}") for c in UTM], F.col("spent").alias("total_cost")
         )
         cond = F.col("visit_date") == F.col("_day")

@@ -4,14 +4,12 @@ Sources are Parquet file streams with the declared schemas.  A table stored
 as a folder of part files is streamed directly; a table stored as one file is
 streamed from its folder through a file-name filter.
 
-Sinks run inside ``foreachBatch`` and are idempotent per batch id, so a
-restart that replays the last batch leaves the same table:
-
-* :func:`upsert_buckets` replaces the rows of the keys present in a batch.
-  The table is partitioned by a hash bucket of the key and only the touched
-  buckets are rewritten (dynamic partition overwrite).
-* :func:`write_batch_partition` writes a batch's rows under ``batch=<id>``,
-  overwriting that partition on replay; readers take all partitions.
+Sinks run inside ``foreachBatch``.  :func:`write_batch_partition` writes a
+batch's rows to a folder of its own, ``batch=<id>``, and never touches those of
+other batches: a run stopped in the middle of a write replays the batch and
+writes the same folder again.  A job that keeps current values writes the full
+new rows of each key that changed, and :func:`newest_rows` reads, for each key,
+the rows of the last batch that wrote it.
 
 Every stream keeps its checkpoint and tables under one run folder inside the
 shared checkpoint folder named by ``spark.checkpoint.dir``.
@@ -20,16 +18,16 @@ shared checkpoint folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.session import checkpoint_dir
 from clickcredit.sources.schemas import TABLE_SCHEMAS
 from clickcredit.sources.tables import check_schema, table_path
 
-DEFAULT_BUCKETS = 16
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -64,64 +62,30 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/{uuid.uuid4().hex}"
 
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
+def null_safe_semi(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``left`` whose keys occur in ``right`` (or do not, for ``left_anti``); NULL equals NULL."""
+    found = right.select(*[F.col(k).alias(f"_right_{k}") for k in keys])
+    return left.join(found, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys)), how)
 
-def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
 
+def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows to ``batch=<id>`` under ``path``, replacing them on replay.
 
-def upsert_buckets(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace, in the table at ``path``, all rows whose ``keys`` occur in ``batch``.
-
-    Keys compare NULL-safely.  Only the hash buckets the batch touches are
-    read and rewritten; the merged buckets are checkpointed first so the
-    overwrite never reads the files it replaces.
+    An empty batch leaves a file without rows, so the table can always be read.
     """
-    rows = batch.withColumn("bucket", bucket_of(keys, buckets))
-    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, path):
-        current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        changed = rows.select(*keys).distinct()
-        kept = current.join(changed, _null_safe_match(current, changed, keys), "left_anti")
-        merged = kept.unionByName(rows.select(*current.columns)).checkpoint(eager=True)
-    else:
-        merged = rows
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows as partition ``batch=<id>``, replacing it on replay.
+def newest_rows(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """For each key (NULL-safe) the rows written by the last batch that holds it.
 
-    An empty batch writes nothing, so a table folder always holds data files.
+    ``before`` leaves out that batch and later ones, as a replayed batch must.
     """
-    if batch.limit(1).count() == 0:
-        return
-    (
-        batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
-
-
-def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return null_safe_semi(rows, last, [*keys, "batch"]).drop("batch")
 
 
 def run_to_end(query) -> None:

@@ -5,7 +5,7 @@ with any trigger, and a ``(spark, folder)`` function that runs it once with
 ``availableNow`` over the tables in ``folder`` and returns the resulting
 table.  No job uses a watermark: rows may arrive arbitrarily late and must
 still count, so exact state is kept in the state store (per key of the
-aggregation) and in the bucketed tables the sinks maintain.
+aggregation) and in the tables the sinks write.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from clickcredit.operators.touches import pick_per_group
 from clickcredit.plans.spending import flag_anomalies
 from clickcredit.streaming.io import (
     new_run_folder,
+    newest_rows,
+    null_safe_semi,
     path_exists,
     read_stream,
     run_to_end,
-    upsert_buckets,
     write_batch_partition,
 )
 
@@ -49,14 +50,11 @@ def _start(df: DataFrame, run: str, on_batch, mode: str = "update", trigger=None
     )
 
 
-def _upserting(spark: SparkSession, path: str, keys: list[str]):
+def _keeping(path: str):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch, path, keys)
-    return on_batch
-
+        write_batch_partition(batch, path, batch_id)
 
-def _table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket", "batch")
+    return on_batch
 
 
 # --------------------------------------------------------- last paid touch
@@ -79,13 +77,13 @@ def start_last_paid_touch(spark: SparkSession, folder: str, run: str, trigger=No
     """Keep each visitor's last paid click; a late visit wins only if it ranks higher."""
     sessions = read_stream(spark, folder, "sessions")
     best = _session_pick(sessions.where(is_paid("medium")))
-    return _start(best, run, _upserting(spark, f"{run}/table", ["visitor_id"]), trigger=trigger)
+    return _start(best, run, _keeping(f"{run}/table"), trigger=trigger)
 
 
 def stream_last_paid_touch(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "last_paid_touch")
     run_to_end(start_last_paid_touch(spark, folder, run))
-    return _table(spark, f"{run}/table")
+    return newest_rows(spark, f"{run}/table", ["visitor_id"])
 
 
 # ---------------------------------------------------------- campaign spend
@@ -94,13 +92,13 @@ def start_campaign_spend(spark: SparkSession, folder: str, run: str, trigger=Non
     """Running spend per day and campaign from both feeds, upserted by key."""
     ads = union_ads(read_stream(spark, folder, "vk_ads"), read_stream(spark, folder, "ya_ads"))
     spend = ads.groupBy(day("campaign_date").alias("campaign_day"), *UTM).agg(F.sum("daily_spent").alias("spent"))
-    return _start(spend, run, _upserting(spark, f"{run}/table", ["campaign_day", *UTM]), trigger=trigger)
+    return _start(spend, run, _keeping(f"{run}/table"), trigger=trigger)
 
 
 def stream_campaign_spend(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "campaign_spend")
     run_to_end(start_campaign_spend(spark, folder, run))
-    return _table(spark, f"{run}/table")
+    return newest_rows(spark, f"{run}/table", ["campaign_day", *UTM])
 
 
 # ------------------------------------------------- exact distinct visitors
@@ -120,7 +118,7 @@ def start_visitor_pairs(spark: SparkSession, folder: str, run: str, keys: list,
         F.count(F.when(is_paid("medium"), F.lit(1))).alias("paid_visits"),
     )
     key_names = pairs.columns[: len(keys)]
-    return _start(pairs, run, _upserting(spark, f"{run}/pairs", [*key_names, "visitor_id"]), trigger=trigger)
+    return _start(pairs, run, _keeping(f"{run}/pairs"), trigger=trigger)
 
 
 def stream_unique_visitors_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +129,7 @@ def stream_unique_visitors_by_key(spark: SparkSession, folder: str) -> DataFrame
         F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"),
     ]
     run_to_end(start_visitor_pairs(spark, folder, run, keys))
-    return _table(spark, f"{run}/pairs").groupBy("visit_day", *UTM).agg(
+    return newest_rows(spark, f"{run}/pairs", ["visit_day", *UTM, "visitor_id"]).groupBy("visit_day", *UTM).agg(
         F.count("visitor_id").alias("visitors"), F.sum("visits").alias("visits")
     )
 
@@ -141,15 +139,18 @@ def stream_daily_organic_visitors(spark: SparkSession, folder: str) -> DataFrame
     run = new_run_folder(spark, "daily_organic_visitors")
     keys = [day("visit_date").alias("cam_date")]
     run_to_end(start_visitor_pairs(spark, folder, run, keys, where=F.col("medium") == ORGANIC_MEDIUM))
-    return _table(spark, f"{run}/pairs").groupBy("cam_date").agg(F.count("visitor_id").alias("organic_sessions"))
+    return newest_rows(spark, f"{run}/pairs", ["cam_date", "visitor_id"]).groupBy("cam_date").agg(F.count("visitor_id").alias("organic_sessions"))
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Visits, distinct visitors and paid visits per clock hour, late visits included."""
     run = new_run_folder(spark, "hourly_traffic")
-    keys = [F.date_trunc("hour", F.col("visit_date")).cast("timestamp_ntz").alias("window_start")]
+    hour = F.expr(
+        "make_timestamp_ntz(year(visit_date), month(visit_date), day(visit_date), hour(visit_date), 0, 0)"
+    )
+    keys = [hour.alias("window_start")]
     run_to_end(start_visitor_pairs(spark, folder, run, keys, where=F.col("visit_date").isNotNull()))
-    return _table(spark, f"{run}/pairs").groupBy("window_start").agg(
+    return newest_rows(spark, f"{run}/pairs", ["window_start", "visitor_id"]).groupBy("window_start").agg(
         F.sum("visits").alias("visits"),
         F.count("visitor_id").alias("visitors"),
         F.sum("paid_visits").alias("paid_visits"),
@@ -169,7 +170,7 @@ def start_lead_outcomes(spark: SparkSession, folder: str, run: str, trigger=None
     per_lead = leads.groupBy(day("created_at").alias("lead_day"), "lead_id").agg(
         F.max(is_purchase().cast("int")).alias("bought"), F.max("amount").alias("amount")
     )
-    return _start(per_lead, run, _upserting(spark, f"{run}/leads", ["lead_day", "lead_id"]), trigger=trigger)
+    return _start(per_lead, run, _keeping(f"{run}/leads"), trigger=trigger)
 
 
 def stream_lead_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +178,7 @@ def stream_lead_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "lead_outcomes_daily")
     run_to_end(start_lead_outcomes(spark, folder, run))
     bought = F.col("bought") == 1
-    return _table(spark, f"{run}/leads").groupBy("lead_day").agg(
+    return newest_rows(spark, f"{run}/leads", ["lead_day", "lead_id"]).groupBy("lead_day").agg(
         F.count(F.lit(1)).alias("leads"),
         F.count(F.when(bought, F.lit(1))).alias("purchases"),
         F.sum(F.when(bought, F.coalesce("amount", F.lit(0))).otherwise(0)).cast("bigint").alias("revenue"),
@@ -229,7 +230,7 @@ def start_bot_alerts(spark: SparkSession, folder: str, run: str, threshold: int
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         over = batch.where(F.col("visits") > threshold)
-        upsert_buckets(spark, over, counts_path, ["visitor_id", "visit_day"])
+        write_batch_partition(over, counts_path, batch_id)
         fresh = over.select("visitor_id", "visit_day")
         if path_exists(spark, alerts_path):
             earlier = spark.read.parquet(alerts_path).where(F.col("batch") < batch_id)
@@ -243,10 +244,8 @@ def stream_bot_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts raised for visitor-days past fifty visits, with the final visit count."""
     run = new_run_folder(spark, "bot_alerts")
     run_to_end(start_bot_alerts(spark, folder, run))
-    if not (path_exists(spark, f"{run}/alerts") and path_exists(spark, f"{run}/counts")):
-        return spark.createDataFrame([], "visitor_id string, visit_day date, visits_at_end bigint")
-    alerts = _table(spark, f"{run}/alerts")
-    counts = _table(spark, f"{run}/counts")
+    alerts = spark.read.parquet(f"{run}/alerts")
+    counts = newest_rows(spark, f"{run}/counts", ["visitor_id", "visit_day"])
     return alerts.join(counts, ["visitor_id", "visit_day"], "inner").select(
         "visitor_id", "visit_day", F.col("visits").alias("visits_at_end")
     )
@@ -255,13 +254,6 @@ def stream_bot_alerts(spark: SparkSession, folder: str) -> DataFrame:
 SPEND_KEY = ["utm_source", "utm_campaign"]
 
 
-def _null_safe_semi(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return left.join(right, cond, "left_semi")
-
-
 def start_spend_anomaly_alerts(spark: SparkSession, folder: str, run: str, days: int = 7, sigmas: int = 3,
                                trigger=None) -> StreamingQuery:
     """Alert once when a campaign day's spend departs from its previous week's.
@@ -281,20 +273,16 @@ def start_spend_anomaly_alerts(spark: SparkSession, folder: str, run: str, days:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert_buckets(spark, batch, daily_path, keys)
-        if path_exists(spark, daily_path):
-            reach = batch.select(
-                F.explode(F.sequence(F.col("day"), F.date_add("day", days))).alias("day"), *SPEND_KEY
-            ).distinct()
-            series = _null_safe_semi(_table(spark, daily_path), batch.select(*SPEND_KEY).distinct(), SPEND_KEY)
-            fresh = _null_safe_semi(flag_anomalies(series, days, sigmas), reach, keys)
-            if path_exists(spark, alerts_path):
-                earlier = spark.read.parquet(alerts_path).where(F.col("batch") < batch_id).select(*keys)
-                cond = F.lit(True)
-                for k in keys:
-                    cond = cond & fresh[k].eqNullSafe(earlier[k])
-                fresh = fresh.join(earlier, cond, "left_anti")
-            write_batch_partition(fresh, alerts_path, batch_id)
+        write_batch_partition(batch, daily_path, batch_id)
+        reach = batch.select(
+            F.explode(F.sequence(F.col("day"), F.date_add("day", days))).alias("day"), *SPEND_KEY
+        ).distinct()
+        series = null_safe_semi(newest_rows(spark, daily_path, keys), batch.select(*SPEND_KEY).distinct(), SPEND_KEY)
+        fresh = null_safe_semi(flag_anomalies(series, days, sigmas), reach, keys)
+        if path_exists(spark, alerts_path):
+            earlier = spark.read.parquet(alerts_path).where(F.col("batch") < batch_id)
+            fresh = null_safe_semi(fresh, earlier, keys, "left_anti")
+        write_batch_partition(fresh, alerts_path, batch_id)
         batch.unpersist()
 
     return _start(spend, run, on_batch, trigger=trigger)
@@ -351,20 +339,17 @@ def start_attributed_leads(spark: SparkSession, folder: str, run: str, trigger=N
         touched = batch.select("visitor_id").distinct()
         candidates = visits.select("visitor_id", *visit_cols)
         if path_exists(spark, clicks_path):
-            known = _table(spark, clicks_path).join(touched, "visitor_id", "left_semi").select(
+            known = null_safe_semi(newest_rows(spark, clicks_path, ["visitor_id"], batch_id), touched, ["visitor_id"])
+            candidates = candidates.unionByName(known.select(
                 "visitor_id", "visit_date",
                 F.col("utm_source").alias("source"), F.col("utm_medium").alias("medium"),
                 F.col("utm_campaign").alias("campaign"),
-            )
-            candidates = candidates.unionByName(known)
-        best = _session_pick(candidates)
-        upsert_buckets(spark, best, clicks_path, ["visitor_id"])
+            ))
+        clicks = _session_pick(candidates).checkpoint()
+        write_batch_partition(clicks, clicks_path, batch_id)
         write_batch_partition(new_leads, leads_path, batch_id)
-        stored_clicks = _table(spark, clicks_path) if path_exists(spark, clicks_path) else best.limit(0)
-        clicks = stored_clicks.join(touched, "visitor_id", "left_semi")
-        stored = _table(spark, leads_path) if path_exists(spark, leads_path) else new_leads.limit(0)
-        all_leads = stored.join(touched, "visitor_id", "left_semi")
-        upsert_buckets(spark, leads_after_click(clicks, all_leads), out_path, ["visitor_id"])
+        all_leads = null_safe_semi(spark.read.parquet(leads_path).drop("batch"), touched, ["visitor_id"])
+        write_batch_partition(leads_after_click(clicks, all_leads), out_path, batch_id)
         batch.unpersist()
 
     return _start(sessions.unionByName(leads), run, on_batch, mode="append", trigger=trigger)
@@ -373,6 +358,6 @@ def start_attributed_leads(spark: SparkSession, folder: str, run: str, trigger=N
 def stream_attributed_leads(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "attributed_leads")
     run_to_end(start_attributed_leads(spark, folder, run))
-    return _table(spark, f"{run}/table").select(
+    return newest_rows(spark, f"{run}/table", ["visitor_id"]).select(
         "visitor_id", "visit_date", *UTM, "lead_id", "created_at", "amount", "closing_reason", "status_id"
     )
