@@ -46,14 +46,25 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 
 
 class _WordIds(dict):
-    """Ids of words between white space, which no token of the vocabulary crosses."""
+    """Ids of words between white space, which no token of the vocabulary crosses.
+
+    The vocabulary is lower-case, and letters never share a token with punctuation, so a
+    capitalised word or one before a full stop is put together from known ones.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: bytes) -> list[int]:
-        ids = self[word] = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+        plain = word.lower() if word.isascii() else word
+        if plain != word:
+            ids = self[plain]
+        elif plain[-1:] in (b".", b",") and plain[-2:-1].isalnum():
+            ids = self[plain[:-1]] + self[plain[-1:]]
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+        self[word] = ids
         return ids
 
 
