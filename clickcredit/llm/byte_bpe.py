@@ -1,9 +1,9 @@
 """Byte-level BPE over a corpus: each distinct word of the whole corpus is encoded once.
 
 Texts are cut into pre-tokens, numbered per block of documents.  The blocks' distinct
-words meet in one shuffle, where each gets its token ids; the ids go back to their blocks
-and every text is reassembled by position.  A very common word therefore crosses the
-network once a block, not once an occurrence.  Decoding looks tokens up in the
+words meet in one shuffle, compressed and dealt into buckets by word, where each word gets
+its token ids; the ids go back to their blocks and every text is reassembled by position.
+A very common word therefore crosses the network once a block, not once an occurrence.  Decoding looks tokens up in the
 vocabulary's byte table.
 """
 
@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Texts are numbered in blocks of about so many characters, or of one longer text.
 BLOCK_CHARS = 16_000_000
+#: So many encoded words a task remembers; past that it starts anew, and a word seen again is encoded again.
+KNOWN_WORDS = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,23 +52,29 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
 
 
-_CUT = "block long, doc_id {}, n_words long, codes binary, words array<string>"
+_CUT = "block long, doc_id {}, n_words long, codes binary, bucket int, lengths binary, words binary"
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows for the texts, as numbers of words, and one row with the words, for each block."""
+def _cut_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema, buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each block, rows with the texts as numbers of words, and a row with the words of each bucket."""
     pieces = regex.compile(SPLIT_PATTERN).findall
     first = TaskContext.get().partitionId() << 32
     ids, codes, chars, block = [], [], 0, first
+    number: dict[str, int] = defaultdict(count().__next__)
 
     def finished() -> pa.RecordBatch:
-        columns = [
-            [block] * (len(ids) + 1), [*ids, None], [*(len(c) for c in codes), None],
-            [*map(_pack, codes), None], [None] * len(ids) + [list(number)],
-        ]
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        rows = [(block, doc_id, len(c), _pack(c), None, None, None) for doc_id, c in zip(ids, codes)]
+        distinct = np.array([*number, None], object)[:-1]
+        bucket = (pd.util.hash_array(distinct, categorize=False) % buckets).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+            words = distinct[at].tolist()
+            lengths = np.fromiter(map(len, words), np.uint32)
+            text = "".join(words).encode()
+            text = len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
+            rows.append((block, None, len(at), _pack(np.diff(at, prepend=0)), bucket[at[0]], _pack(lengths), text))
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    number: dict[str, int] = defaultdict(count().__next__)
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py() or ""
@@ -81,25 +89,31 @@ def _cut_texts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator
         yield finished()
 
 
-_WORD_TOKENS = "home long, n_words int, numbers binary, n_tokens binary, tokens binary"
+_WORD_TOKENS = "home long, n_words long, numbers binary, n_tokens binary, tokens binary"
 
 
-def _encode_words(batches: Iterator[pd.DataFrame], ranks: Broadcast) -> Iterator[pd.DataFrame]:
-    """Encode words that come in order, each distinct one once; a row per block holds its words' tokens."""
+def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Encode the words of whole buckets, each distinct one once; a row per block and bucket holds their tokens."""
     coder = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks.value, special_tokens={})
-    last, last_ids = None, []
+    known: dict[str, list[int]] = {}
     for batch in batches:
-        which, distinct = pd.factorize(batch["word"])
-        ids = [last_ids if word == last else coder.encode_ordinary(word) for word in distinct[:1]]
-        ids += map(coder.encode_ordinary, distinct[1:])
-        last, last_ids = distinct[-1], ids[-1]
-        length = np.array([len(i) for i in ids], np.int64)
-        start, values = np.cumsum(length) - length, np.fromiter(chain.from_iterable(ids), np.uint32)
         rows = []
-        for block, at in batch.groupby("block").indices.items():
-            tokens = _gather(values, start, length, which[at])
-            rows.append((block, len(at), _pack(batch["number"].to_numpy()[at]), _pack(length[which[at]]), _pack(tokens)))
-        yield pd.DataFrame(rows, columns=[field.split()[0] for field in _WORD_TOKENS.split(", ")])
+        for block, n, numbers, lengths, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            end = np.cumsum(_unpack(lengths, n), dtype=np.int64).tolist()
+            text = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).decode()
+            words = [text[i:j] for i, j in zip([0, *end], end)]
+            for word in words:
+                if word not in known:
+                    known[word] = coder.encode_ordinary(word)
+            ids = [known[word] for word in words]
+            tokens = np.fromiter(chain.from_iterable(ids), np.uint32)
+            rows.append((block, n, numbers, _pack(np.fromiter(map(len, ids), np.uint32)), _pack(tokens)))
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+        if rows:
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            names = [field.split()[0] for field in _WORD_TOKENS.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def _gather(values: np.ndarray, start: np.ndarray, length: np.ndarray, which: np.ndarray) -> np.ndarray:
@@ -113,7 +127,7 @@ def _reassemble(texts: pa.Table, words: pa.Table, schema: pa.Schema) -> pa.Table
     n = sum(words["n_words"].to_pylist())
     length, start, values, end = np.zeros(n, np.int64), np.zeros(n, np.int64), [np.zeros(0, np.uint32)], 0
     for known, *packed in zip(*(words[name].to_pylist() for name in ("n_words", "numbers", "n_tokens", "tokens"))):
-        number, size = (_unpack(part, known) for part in packed[:2])
+        number, size = np.cumsum(_unpack(packed[0], known), dtype=np.int64), _unpack(packed[1], known).astype(np.int64)
         length[number], start[number] = size, end + np.cumsum(size) - size
         values.append(_unpack(packed[2], int(size.sum())))
         end += len(values[-1])
@@ -134,13 +148,16 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     kind = documents.schema["doc_id"].dataType
     arrow = documents.select("doc_id").limit(0).toArrow().schema.field(0).type
     cut_schema = pa.schema([
-        ("block", pa.int64()), ("doc_id", arrow), ("n_words", pa.int64()), ("codes", pa.binary()), ("words", pa.list_(pa.string())),
+        ("block", pa.int64()), ("doc_id", arrow), ("n_words", pa.int64()), ("codes", pa.binary()),
+        ("bucket", pa.int32()), ("lengths", pa.binary()), ("words", pa.binary()),
     ])
-    cut = stored(documents.select("doc_id", "text").mapInArrow(partial(_cut_texts, schema=cut_schema), _CUT.format(kind.simpleString())))
-    words = cut.where("words is not null").select("block", F.posexplode("words").alias("number", "word"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cutter = partial(_cut_texts, schema=cut_schema, buckets=buckets)
+    cut = stored(documents.select("doc_id", "text").mapInArrow(cutter, _CUT.format(kind.simpleString())))
     shared = spark.sparkContext.broadcast(ranks)
-    numbered = words.repartition("word").sortWithinPartitions("word").mapInPandas(partial(_encode_words, ranks=shared), _WORD_TOKENS)
-    texts = cut.where("words is null").select("block", "doc_id", "n_words", "codes")
+    words = cut.where("bucket is not null").repartitionById(buckets, F.col("bucket"))
+    numbered = words.select("block", "n_words", "codes", "lengths", "words").mapInArrow(partial(_encode_words, ranks=shared), _WORD_TOKENS)
+    texts = cut.where("bucket is null").select("block", "doc_id", "n_words", "codes")
     result = pa.schema([("doc_id", arrow), ("tokens", pa.binary())])
 
     def rebuilt(texts: pa.Table, words: pa.Table) -> pa.Table:
