@@ -25,13 +25,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.common import read_table, stored
+from clickcredit.llm.common import read_table, stored_by
 
 #: How texts are cut before encoding; no token crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Texts are numbered in blocks of about so many characters, or of one longer text.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 12_000_000
 #: So many encoded words a task remembers; past that it starts anew, and a word seen again is encoded again.
 KNOWN_WORDS = 2_000_000
 
@@ -153,7 +153,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ])
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cutter = partial(_cut_texts, schema=cut_schema, buckets=buckets)
-    cut = stored(documents.select("doc_id", "text").mapInArrow(cutter, _CUT.format(kind.simpleString())))
+    cut = stored_by(documents.select("doc_id", "text").mapInArrow(cutter, _CUT.format(kind.simpleString())), "block")
     shared = spark.sparkContext.broadcast(ranks)
     words = cut.where("bucket is not null").repartitionById(buckets, F.col("bucket"))
     numbered = words.select("block", "n_words", "codes", "lengths", "words").mapInArrow(partial(_encode_words, ranks=shared), _WORD_TOKENS)

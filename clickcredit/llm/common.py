@@ -42,3 +42,19 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4()}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stored_by(frame: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stored`, bucketed by ``key``: grouping or joining by it needs no shuffle of these rows.
+
+    The table's catalog entry goes at once; its files stay in the shared checkpoint folder.
+    """
+    spark = frame.sparkSession
+    name = f"stored_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.write.format("parquet").option("path", f"{checkpoint_dir(spark).rstrip('/')}/{name}")
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    table = spark.table(name)
+    table.schema  # resolves the files before the entry goes
+    spark.sql(f"DROP TABLE {name}")
+    return table
