@@ -24,7 +24,7 @@ def repeated_row_count(df: DataFrame) -> Column:
 
 
 def replicate(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Each row repeated ``times`` times, generated in chunks across tasks.
+    """Each row repeated as often as its column ``times`` says, without that column; generated in chunks across tasks.
 
     A row with a huge count is first split into chunk markers that are spread
     over partitions, so no single task emits all the copies.
@@ -34,7 +34,7 @@ def replicate(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     ).where(F.col(times) > 0)
     spread = chunks.repartition("_chunk", *[c for c in df.columns if c != times])
     size = F.least(F.lit(chunk), F.col(times) - F.col("_chunk") * chunk)
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_chunk", "_copy")
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_chunk", "_copy", times)
 
 
 def differs_from_normalized(c: str) -> Column:

@@ -23,6 +23,8 @@ from clickcredit.operators.scan import keyed_running_sums
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
 MEASURES = ("leads", "purchases", "revenue")
 _MICROS_PER_DAY = 86_400_000_000
+#: Half-lives that share one reference time: 2 to this power, times any number of touches, stays a finite double.
+DECAY_BLOCK = 500
 
 
 def paid_touches_before_leads(sessions: DataFrame) -> DataFrame:
@@ -90,20 +92,20 @@ def touch_lead_events(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return touches.unionByName(lead_events)
 
 
-def _forward(events: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Add ``k``: touches of the visitor at or before each event, and any extra running sums."""
+def _forward(events: DataFrame, extra: dict[str, Column] | None = None, key: str = "visitor_id") -> DataFrame:
+    """Add ``k``: touches of the key at or before each event, and any extra running sums."""
     values = {"k": (F.col("kind") == 0).cast("long"), **(extra or {})}
-    return keyed_running_sums(events, "visitor_id", [F.col("at"), F.col("kind"), F.col("_tie")], values)
+    return keyed_running_sums(events, key, [F.col("at"), F.col("kind"), F.col("_tie")], values)
 
 
-def _backward(events: DataFrame, values: dict[str, Column]) -> DataFrame:
+def _backward(events: DataFrame, values: dict[str, Column], key: str = "visitor_id") -> DataFrame:
     """Running sums from the latest event backwards (leads before touches at one instant).
 
-    Also adds ``_leads_after``: the visitor's leads at or after each event.
+    Also adds ``_leads_after``: the key's leads at or after each event.
     """
     values = {"_leads_after": (F.col("kind") == 1).cast("long"), **values}
     return keyed_running_sums(
-        events, "visitor_id", [-wall_clock_micros("at"), -F.col("kind"), F.col("_tie")], values
+        events, key, [-wall_clock_micros("at"), -F.col("kind"), F.col("_tie")], values
     )
 
 
@@ -126,23 +128,39 @@ def linear_credit(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 def time_decay_credit(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Each lead split over its touches with weight halving every ``half_life_days``.
 
-    A touch at t weighs 2^((t - r)/h) against the visitor's first touch r; a
-    lead's total weight A is a forward running sum, and a touch receives its
-    weight times the sum of 1/A over the leads after it.  The reference r
-    cancels out and only keeps the powers in range: the weights overflow only
-    for a visitor whose touches span some twenty years.
+    A touch at t weighs 2^((t - r)/h) against a reference r; a lead's total
+    weight A is a forward running sum, and a touch receives its weight times
+    the sum of 1/A over the leads after it.  r cancels out.  So that no date
+    overflows the powers, time is cut into blocks of 500 half-lives, each with
+    its start as r.  A lead is weighed in the block of its latest touch; a
+    touch counts there and in the visitor's later blocks, where its weight
+    fades to 0.  Most visitors have one block.
     """
     events = touch_lead_events(sessions, leads)
-    first = (
-        events.where(F.col("kind") == 0).groupBy("visitor_id").agg(F.min("at").alias("_first_touch"))
+    block_days = DECAY_BLOCK * half_life_days
+    days = wall_clock_micros("at").cast("double") / _MICROS_PER_DAY
+    block = F.floor(days / block_days)
+    starts = (
+        events.where(F.col("kind") == 0)
+        .groupBy("visitor_id", block.alias("block"))
+        .agg(F.min("at").alias("first_touch"))
+        .groupBy("visitor_id")
+        .agg(F.collect_list(F.struct("block", "first_touch")).alias("_blocks"))
     )
-    days = (wall_clock_micros("at") - wall_clock_micros("_first_touch")).cast("double") / _MICROS_PER_DAY
-    weighted = events.join(first, "visitor_id", "inner").withColumn(
-        "_w", F.when(F.col("kind") == 0, F.pow(F.lit(2.0), days / half_life_days)).otherwise(0.0)
-    ).drop("_first_touch")
-    counted = _forward(weighted, {"_weight_sum": F.col("_w")})
+    later = F.filter("_blocks", lambda b: b.block >= block)
+    latest = F.array_max(F.filter("_blocks", lambda b: b.first_touch <= F.col("at")))
+    placed = events.join(starts, "visitor_id", "inner").withColumn(
+        "_block", F.explode(F.transform(F.when(F.col("kind") == 0, later).otherwise(F.array(latest)), lambda b: b.block))
+    ).where(F.col("_block").isNotNull())
+    weight = F.pow(F.lit(2.0), (days - F.col("_block") * block_days) / half_life_days)
+    weighted = placed.select(
+        *events.columns,
+        F.struct("visitor_id", "_block").alias("_span"),
+        F.when(F.col("kind") == 0, weight).otherwise(0.0).alias("_w"),
+    )
+    counted = _forward(weighted, {"_weight_sum": F.col("_w")}, "_span")
     inverse = F.when((F.col("kind") == 1) & (F.col("k") > 0), 1.0 / F.col("_weight_sum")).otherwise(0.0)
-    summed = _backward(counted, {f"s_{m}": inverse * F.col(f"m_{m}") for m in MEASURES})
+    summed = _backward(counted, {f"s_{m}": inverse * F.col(f"m_{m}") for m in MEASURES}, "_span")
     touches = summed.where(F.col("kind") == 0)
     return _credit_by_utm(touches, {m: F.col("_w") * F.col(f"s_{m}") for m in MEASURES})
 

@@ -7,6 +7,7 @@ campaign, flag bot visitor ids, and count rows failing each load check.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from clickcredit.functions.rules import day, is_paid, normalized_text
 from clickcredit.operators.hygiene import count_copies, differs_from_normalized, replicate
 from clickcredit.operators.spend import tag_platforms
+from clickcredit.session import checkpoint_dir
 from clickcredit.sources.export import write_table
 from clickcredit.sources.schemas import TABLE_SCHEMAS
 from clickcredit.sources.tables import load_tables, read_leads, read_sessions, read_table
@@ -204,7 +206,7 @@ def check_counts(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def input_check_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read each raw table with its declared schema and count rows failing each check.
 
     Reading raises :class:`clickcredit.sources.tables.SchemaMismatch` when a
@@ -241,7 +243,15 @@ def quarantined_rows(df: DataFrame, table: str) -> DataFrame:
 def write_quarantine(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
     """Write failing rows per table under ``out_folder`` and the counts beside them."""
     for name in TABLE_SCHEMAS:
-        write_table(quarantined_rows(read_table(spark, folder, name), name), f"{out_folder}/quarantine/{name}")
-    counts = validate_inputs(spark, folder)
-    write_table(counts, f"{out_folder}/check_counts")
-    return counts
+        write_table(quarantined_rows(read_table(spark, folder, name), name), f"{out_folder}/quarantine/{name}", mode="errorifexists")
+    write_table(input_check_counts(spark, folder), f"{out_folder}/check_counts", mode="errorifexists")
+    return spark.read.parquet(f"{out_folder}/check_counts")
+
+
+def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Set failing rows of each raw table aside and return how many rows fail each check.
+
+    The quarantine tables and the counts go to a new run folder,
+    ``validated-<id>``, in the shared checkpoint folder.
+    """
+    return write_quarantine(spark, folder, f"{checkpoint_dir(spark).rstrip('/')}/validated-{uuid.uuid4()}")

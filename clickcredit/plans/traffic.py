@@ -7,14 +7,15 @@ with millions of visits contributes at most one row per calendar day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.rules import day, is_paid, is_purchase, page_of, week_start
 from clickcredit.operators.multitouch import leads_after_first_page_visit
 from clickcredit.sources.tables import load_tables, read_sessions
 
-APPROX_RSD = 0.01
+#: Two to this power registers in a visitor sketch: a standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def _dated_visits(sessions: DataFrame) -> DataFrame:
@@ -115,15 +116,20 @@ def multi_channel_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ approximations
 
-def build_approx_unique_visitors_by_key(sessions: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per day and raw UTM: HyperLogLog++ distinct visitors and exact visit rows."""
+def _distinct(values: Column | str, sketch_bits: int) -> Column:
+    """Approximate distinct values by a sketch that stays small for small groups; 0 if all are NULL."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, sketch_bits)), F.lit(0).cast("long"))
+
+
+def build_approx_unique_visitors_by_key(sessions: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Per day and raw UTM: HyperLogLog distinct visitors and exact visit rows."""
     return sessions.groupBy(
         day("visit_date").alias("visit_day"),
         F.col("source").alias("utm_source"),
         F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"),
     ).agg(
-        F.approx_count_distinct("visitor_id", rsd).alias("visitors"),
+        _distinct("visitor_id", sketch_bits).alias("visitors"),
         F.count(F.lit(1)).alias("visits"),
     )
 
@@ -133,13 +139,13 @@ def approx_unique_visitors_by_key(spark: SparkSession, folder: str) -> DataFrame
     return build_approx_unique_visitors_by_key(read_sessions(spark, folder))
 
 
-def build_approx_daily_visitors(sessions: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def build_approx_daily_visitors(sessions: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     return (
         sessions.where(F.col("visit_date").isNotNull())
         .groupBy(day("visit_date").alias("visit_day"))
         .agg(
-            F.approx_count_distinct("visitor_id", rsd).alias("visitors"),
-            F.approx_count_distinct(F.when(is_paid("medium"), F.col("visitor_id")), rsd).alias("paid_visitors"),
+            _distinct("visitor_id", sketch_bits).alias("visitors"),
+            _distinct(F.when(is_paid("medium"), F.col("visitor_id")), sketch_bits).alias("paid_visitors"),
         )
     )
 

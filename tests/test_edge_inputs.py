@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from clickcredit.operators.multitouch import DECAY_BLOCK, time_decay_credit
+from clickcredit.plans.hygiene import write_quarantine
 from clickcredit.plans.models import build_organic_traffic_forecast, build_purchase_propensity_model
 from clickcredit.plans.spending import flag_anomalies
 from clickcredit.sources.schemas import ADS, LEADS, SESSIONS
@@ -46,3 +50,37 @@ def test_a_replayed_batch_replaces_only_its_own_rows(spark, scratch_dir):
     write_batch_partition(rows(("a", 3), ("b", 3)), f"{scratch_dir}/t", 1)
     assert {tuple(r) for r in newest_rows(spark, f"{scratch_dir}/t", ["k"]).collect()} == {(None, 1), ("a", 3), ("b", 3)}
     assert {tuple(r) for r in newest_rows(spark, f"{scratch_dir}/t", ["k"], before=1).collect()} == {(None, 1), ("a", 1)}
+
+
+def test_time_decay_credit_is_whole_for_any_clock(spark):
+    """A visit stamped 1970 neither overflows the weights nor loses a lead that has no other touch."""
+    old, new = dt.datetime(1970, 1, 1), dt.datetime(2024, 5, 1)
+    sessions = spark.createDataFrame(
+        [("a", old, "p", "vk", "cpc", "old", None), ("a", new, "p", "vk", "cpc", "new", None), ("b", old, "p", "vk", "cpc", "old", None)], SESSIONS
+    )
+    leads = spark.createDataFrame([(v, v, 10, dt.datetime(2024, 5, 8), None, 142, None) for v in "ab"], LEADS)
+    credit = {r.utm_campaign: r.credited_leads for r in time_decay_credit(sessions, leads).collect()}
+    assert credit == pytest.approx({"old": 1.0, "new": 1.0})
+
+
+def test_time_decay_credit_is_shared_across_a_block_boundary(spark):
+    edge = dt.datetime(1970, 1, 1) + dt.timedelta(days=5 * DECAY_BLOCK * 7)
+    sessions = spark.createDataFrame(
+        [("a", edge - dt.timedelta(days=7), "p", "vk", "cpc", "before", None), ("a", edge, "p", "vk", "cpc", "after", None)], SESSIONS
+    )
+    leads = spark.createDataFrame([("a", "x", 10, edge + dt.timedelta(days=1), None, 142, None)], LEADS)
+    credit = {r.utm_campaign: r.credited_leads for r in time_decay_credit(sessions, leads).collect()}
+    assert credit == pytest.approx({"before": 1 / 3, "after": 2 / 3})
+
+
+def test_rows_failing_a_check_are_set_aside(spark, data_root, scratch_dir):
+    """Quarantined rows carry the input's columns and the failed checks, as many as an independent count finds."""
+    folder = f"{data_root}/odd"
+    counts = write_quarantine(spark, folder, scratch_dir + "/run")
+    repeats = {r.table_name: r.failing_rows for r in counts.where("check = 'repeated_row'").collect()}
+    for name, expected in repeats.items():
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        aside = spark.read.parquet(f"{scratch_dir}/run/quarantine/{name}")
+        assert aside.columns == [*table.columns, "failed_checks"]
+        assert aside.where("array_contains(failed_checks, 'repeated_row')").count() == expected
+        assert table.count() - table.distinct().count() == expected
