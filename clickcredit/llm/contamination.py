@@ -53,7 +53,11 @@ def _around_hits(n: int, seed: int) -> Column:
 
 
 def _candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """Documents (id, text_hash, n_words) with those of their windows that may be in the benchmark."""
+    """Documents (id, text_hash, n_words) with those of their windows that may be in the benchmark.
+
+    The rows with ``first`` are the documents, each once.  The others add what further
+    parts of the benchmark's runs have found.
+    """
     lengths = sorted(row[0] for row in windows.select("n_words").distinct().collect())
     seed = (min(lengths, default=1) + 1) // 2
     runs = kept(
@@ -71,7 +75,8 @@ def _candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
         member = f"filter(starts, at -> xxhash64(slice(words, at, {seed})) in ({', '.join(hashes) or 'NULL'}))"
         hit = texts.withColumn("starts", starts).withColumn("hits", F.expr(member))
         near = F.when(F.size("hits") > 0, F.concat(*(_around_hits(n, seed) for n in lengths))) if lengths else F.lit(None).cast("array<struct<at:int,window:array<string>>>")
-        found.append(hit.select("id", "text_hash", F.size("words").cast("long").alias("n_words"), near.alias("near")))
+        rows = hit if part == 0 else hit.where(F.size("hits") > 0)
+        found.append(rows.select("id", "text_hash", F.size("words").cast("long").alias("n_words"), near.alias("near"), F.lit(part == 0).alias("first")))
     return kept(reduce(DataFrame.unionAll, found))
 
 
@@ -99,7 +104,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten("items")).cast("array<string>")).alias("items"),
     ))
     same = F.col("id").eqNullSafe(F.col("hit_id")) & F.col("text_hash").eqNullSafe(F.col("hit_hash"))
-    return candidates.join(shared, same, "left").select(
+    return candidates.where("first").join(shared, same, "left").select(
         "id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("spans", F.array().cast("array<struct<at:int,length:int>>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
