@@ -176,6 +176,23 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return dealt.repartition("shard").mapInPandas(partial(_shard_links, radius=max_distance), "one long, other long")
 
 
+def _grouped(documents: DataFrame, id_column: str, text_column: str, shingle: int, max_distance: int) -> DataFrame:
+    """Every document as (id, text_hash, fingerprint) with the ``first`` (id, text_hash) of its group; NULL if no row has an id."""
+    text = F.col(f"`{text_column}`")
+    prints = kept(documents.select(
+        F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle).alias("fingerprint")
+    ))
+    named = F.when(F.col("id").isNotNull(), F.struct("id", "text_hash"))
+    distinct = kept(prints.groupBy("fingerprint").agg(F.min(named).alias("first")))
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+    smallest = kept(rooted.groupBy("root").agg(F.min("first").alias("first")))
+    groups = kept(rooted.drop("first").join(smallest, "root").select("fingerprint", "first"))
+    return prints.join(groups, "fingerprint")
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
@@ -188,30 +205,26 @@ def near_duplicates(
     linked like any others.  Rows without an id get the group's smallest id, or NULL if
     nobody in it has one.
     """
-    prints = kept(documents.select(
-        F.col(f"`{id_column}`").alias("id"), fingerprint(F.col(f"`{text_column}`"), shingle).alias("fingerprint")
-    ))
-    distinct = kept(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    smallest = kept(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    groups = kept(rooted.join(smallest, "root").select("fingerprint", "component_id"))
-    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    groups = _grouped(documents, id_column, text_column, shingle, max_distance)
+    return groups.select(F.col("id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without near copies: the one with the smallest id of each group stays.
 
-    Rows sharing an id count as one document, of which one row stays.  Rows without an id
-    cannot be named as copies of each other and all stay.  Columns are unchanged.
+    Different texts may share an id: each is judged by its own group, and one row of every
+    group stays.  Rows without an id cannot be named as copies of each other and all stay.
+    Columns are unchanged.
     """
-    groups = near_duplicates(documents, id_column, text_column)
-    copies = kept(groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct())
-    named = F.col(f"`{id_column}`").isNotNull()
-    single = documents.where(named).join(broadcast_if_small(copies), id_column, "left_anti").dropDuplicates([id_column])
-    return single.select(documents.columns).union(documents.where(~named))
+    groups = _grouped(documents, id_column, text_column, SHINGLE_WORDS, MAX_DISTANCE)
+    copies = kept(groups.where(F.struct("id", "text_hash") != F.col("first")).where("id is not null").select(
+        F.col("id").alias("_copy_id"), F.col("text_hash").alias("_copy_hash")
+    ).distinct())
+    own_id = F.col(f"`{id_column}`")
+    named = documents.where(own_id.isNotNull()).withColumn("_text_hash", F.xxhash64(F.col(f"`{text_column}`")))
+    same = (own_id == F.col("_copy_id")) & (F.col("_text_hash") == F.col("_copy_hash"))
+    single = named.join(broadcast_if_small(copies), same, "left_anti").dropDuplicates([id_column, "_text_hash"])
+    return single.drop("_text_hash").union(documents.where(own_id.isNull()))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
