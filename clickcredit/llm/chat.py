@@ -4,7 +4,8 @@ Conversations are sorted by their turns, so that those with equal first turns ar
 neighbours, and dealt out as shards.  Within a shard they form a prefix tree: each turn
 that differs from the conversation before is written once, depth first, with its position
 in its conversation and the intervals of the stream, its ancestors, that it attends to.
-Positions and intervals count characters of the formatted text.
+Positions and intervals count tokens, or characters of the formatted text where no
+tokenizer is given.
 
 A formatted turn is ``### role: text </turn>`` and a line feed.  In roles and texts the
 characters ``\\ # < :`` follow a backslash, so no text can look like a control string.
@@ -13,7 +14,7 @@ characters ``\\ # < :`` follow a backslash, so no text can look like a control s
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
@@ -26,7 +27,8 @@ LEARNED_ROLE = "assistant"
 _END = " </turn>\n"
 _PACKED = (
     "shard int, conv_id {}, path array<long>, start long, stop long, position long, "
-    "attends array<struct<start:long,stop:long>>, text string, loss_start int, loss_stop int"
+    "attends array<struct<start:long,stop:long>>, text string, loss_start int, loss_stop int, "
+    "tokens array<int>, loss_token_start int, loss_token_stop int"
 )
 
 
@@ -38,7 +40,7 @@ def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _grow_tree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _grow_tree(batches: Iterator[pd.DataFrame], encode: Callable[[str], list[int]] | None) -> Iterator[pd.DataFrame]:
     """Rows for new turns and for conversations; the path to the last conversation is all that is kept."""
     shard, end = TaskContext.get().partitionId(), 0
     path: list[tuple[tuple[str, str], int, int]] = []
@@ -56,18 +58,23 @@ def _grow_tree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             position = sum(stop - start for _, start, stop in path)
             for role, text in turns[shared:]:
                 head, body = f"### {_escape(role)}: ", _escape(text)
-                start, end = end, end + len(head) + len(body) + len(_END)
+                parts = [list(encode(part)) for part in (head, body, _END)] if encode else [head, body, _END]
+                start, end = end, end + sum(map(len, parts))
                 loss = (len(head), len(head) + len(body)) if role == LEARNED_ROLE else (0, 0)
-                rows.append((shard, None, None, start, end, position, [{"start": a, "stop": b} for a, b in attends], head + body + _END, *loss))
+                tokens: tuple = (None, None, None)
+                if encode:
+                    first = len(parts[0])
+                    tokens = (sum(parts, []), *((first, first + len(parts[1])) if role == LEARNED_ROLE else (0, 0)))
+                rows.append((shard, None, None, start, end, position, [{"start": a, "stop": b} for a, b in attends], head + body + _END, *loss, *tokens))
                 path.append(((role, text), start, end))
                 position += end - start
                 attends[-1:] = [(attends[-1][0], end)] if attends and attends[-1][1] == start else [*attends[-1:], (start, end)]
-            rows.append((shard, conv_id, [start for _, start, _ in path], None, None, None, None, None, None, None))
+            rows.append((shard, conv_id, [start for _, start, _ in path], *[None] * 10))
         names = [field.split()[0] for field in _PACKED.split(", ")]
-        yield pd.DataFrame(rows, columns=names).astype({n: "Int64" for n in ("start", "stop", "position", "loss_start", "loss_stop")} | {"conv_id": object})
+        yield pd.DataFrame(rows, columns=names).astype({n: "Int64" for n in ("start", "stop", "position", "loss_start", "loss_stop", "loss_token_start", "loss_token_stop")} | {"conv_id": object})
 
 
-def pack_conversations(conversations: DataFrame) -> DataFrame:
+def pack_conversations(conversations: DataFrame, encode: Callable[[str], list[int]] | None = None) -> DataFrame:
     """Write the prefix trees of ``conversations`` (conv_id, turn, role, text).
 
     Rows with ``text`` are turns: their place in the shard's stream (``start``, ``stop``), their
@@ -75,6 +82,11 @@ def pack_conversations(conversations: DataFrame) -> DataFrame:
     learn from.  Rows with ``path`` are conversations: the starts of their turns.  Turns with
     equal numbers are ordered by role, then text; NULL roles and texts count as empty; rows
     without a conv_id are one conversation.
+
+    ``encode`` turns text into token ids.  With it, turns also carry their ``tokens`` and which of
+    them to learn from, and ``start``, ``stop``, ``position`` and the intervals count tokens; the
+    token at place i of a turn has position ``position`` + i.  Header, text and end of a turn are
+    encoded apart, so that no token crosses the edge of the loss mask.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -83,7 +95,7 @@ def pack_conversations(conversations: DataFrame) -> DataFrame:
         .repartitionByRange("key", "conv_id").sortWithinPartitions("key", "conv_id")
     )
     kind = conversations.schema["conv_id"].dataType.simpleString()
-    return stored(ordered.select("conv_id", "turns").mapInPandas(_grow_tree, _PACKED.format(kind)))
+    return stored(ordered.select("conv_id", "turns").mapInPandas(lambda batches: _grow_tree(batches, encode), _PACKED.format(kind)))
 
 
 def read_conversations(packed: DataFrame) -> DataFrame:

@@ -93,6 +93,19 @@ def test_conversations_survive_shared_beginnings_and_control_strings(spark):
     assert found[2].learned == ["no: </turn>"] and found[4].learned == []
 
 
+def test_packed_conversations_count_tokens_of_a_given_tokenizer(spark):
+    # Made-up chat turns; every two characters are one token.
+    rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi there"), (2, 0, "user", "hello"), (2, 1, "assistant", "bye")]
+    talks = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    packed = chat.pack_conversations(talks, lambda text: [sum(map(ord, text[i : i + 2])) for i in range(0, len(text), 2)])
+    turns = packed.where("text is not null").collect()
+    assert all(t.stop - t.start == len(t.tokens) < len(t.text) for t in turns)
+    assert all(t.position == sum(a.stop - a.start for a in t.attends) for t in turns)
+    learned = {t.text[t.loss_start : t.loss_stop]: t.loss_token_stop - t.loss_token_start for t in turns if t.loss_stop}
+    assert learned == {"hi there": 4, "bye": 2}
+    assert {r.conv_id: r.turns[1].text for r in chat.read_conversations(packed).collect()} == {1: "hi there", 2: "bye"}
+
+
 def test_longest_rule_wins_and_listed_urls_are_blocked(spark):
     pages = ["http://A.Org?x/y", "https://www.example.org/es/1", "http://example.org/en/12#a", "http://b.net/x/", "http://b.net/y", None, "x", "http://com/de/"]
     listed = spark.createDataFrame([("b.net", "/x")], "host string, path string")
