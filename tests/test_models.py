@@ -372,3 +372,23 @@ def test_collapsed_path_of_a_bot_spanning_many_slices(spark):
     assert got["human"] == ["google / organic"]
     assert got["bot"][:3] == ["vk / cpc", "yandex / cpc", "vk / cpc"]
     assert "google / organic" in got["bot"] and len(full["bot"]) == 3001
+
+
+def test_top_paths_leave_out_the_long_path_of_a_bot(spark, monkeypatch):
+    start = dt.datetime(2024, 3, 1)
+    # Made-up visits: a bot that mixes channels, and people of whom most share one path.
+    rows = [("bot", start + dt.timedelta(minutes=i), ("vk", "yandex", "ok")[i * i % 7 % 3], "cpc", "x") for i in range(3000)]
+    rows += [(f"p{v}", start + dt.timedelta(days=i), s, "cpc", "x") for v in range(5) for i, s in enumerate(["vk", "vk", "ok"])]
+    rows += [("q", start, "ok", "cpc", "x")]
+    sessions = sessions_df(spark, rows)
+    leads = sessions.select("visitor_id").distinct().select(
+        "visitor_id", F.lit(None).cast("string").alias("closing_reason"), F.lit(None).cast("long").alias("status_id")
+    )
+    built, ordered = [], paths.ordered_channels
+    monkeypatch.setattr(paths, "ordered_channels", lambda s, **k: built.append(s) or ordered(s, **k))
+    top = paths.build_top_conversion_paths(sessions, leads, top=2).collect()
+    assert [(r.path_text, r.visitors) for r in top] == [("vk / cpc > ok / cpc", 5), ("ok / cpc", 1)]
+    assert {r.visitor_id for r in built[0].select("visitor_id").distinct().collect()} == {"p0", "q"}
+    every = paths.build_top_conversion_paths(sessions, leads, top=9).collect()
+    whole = {r.visitor_id: " > ".join(r.path) for r in ordered(sessions, collapse=True).collect()}
+    assert {r.path_text for r in every} == set(whole.values())
