@@ -7,8 +7,10 @@ Every job is a function of ``(spark, folder)`` that reads the raw tables in
 from __future__ import annotations
 
 from clickcredit.plans import (
+    budgets,
     campaign,
     conversion,
+    conversions,
     crediting,
     dashboard,
     hygiene,
@@ -23,6 +25,14 @@ from clickcredit.streaming import incremental
 from clickcredit.streaming import jobs as streaming
 
 JOBS = {
+    # budgets and what clicks became
+    "offline_conversion_upload": conversions.offline_conversion_upload,
+    "spend_payback_by_month": conversions.spend_payback_by_month,
+    "lead_conversion_curve": conversions.lead_conversion_curve,
+    "days_from_click_to_close": conversions.days_from_click_to_close,
+    "budget_control_monthly": budgets.budget_control_monthly,
+    "unit_costs_by_campaign_month": budgets.unit_costs_by_campaign_month,
+    "click_fraud_cost": budgets.click_fraud_cost,
     # last-paid-click attribution
     "visitor_last_paid_touch": campaign.visitor_last_paid_touch,
     "attributed_leads": campaign.attributed_leads,
@@ -48,10 +58,12 @@ JOBS = {
     "source_spend_daily": organic.source_spend_daily,
     "daily_spend_pivot": organic.daily_spend_pivot,
     "organic_vs_spend": organic.organic_vs_spend,
+    "organic_spend_significance": organic.organic_spend_significance,
     "spend_correlation": organic.spend_correlation,
     # every dashboard output in one scheduled run
     "dashboard_refresh": dashboard.dashboard_refresh,
     # input hygiene
+    "curated_visits": hygiene.curated_visits,
     "dedupe_sessions": hygiene.dedupe_sessions,
     "dedupe_leads": hygiene.dedupe_leads,
     "unified_ad_spend": hygiene.unified_ad_spend,

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.functions.rules import day, is_paid, normalized_text
+from clickcredit.functions.rules import ORGANIC_MEDIUM, day, is_paid, normalized_text, page_of
 from clickcredit.operators.hygiene import count_copies, differs_from_normalized, replicate
 from clickcredit.operators.spend import tag_platforms
 from clickcredit.session import checkpoint_dir
@@ -147,6 +147,37 @@ def bot_traffic_share_daily(spark: SparkSession, folder: str) -> DataFrame:
     return build_bot_traffic_share_daily(read_sessions(spark, folder))
 
 
+# --------------------------------------------------------------- curated visits
+
+def build_curated_visits(sessions: DataFrame, max_daily: int = BOT_MAX_DAILY_VISITS) -> DataFrame:
+    """One row per dated visit: page without its query, tags trimmed and in lower case, channel, and a bot flag.
+
+    Visits that agree after cleaning are one.  Bots are judged by the raw visits, repeats included.
+    """
+    tags = {"utm_source": "source", "utm_medium": "medium", "utm_campaign": "campaign", "utm_content": "content"}
+    visits = sessions.where("visit_date is not null").select(
+        "visitor_id", "visit_date", page_of().alias("page"), *(F.nullif(normalized_text(c), F.lit("")).alias(tag) for tag, c in tags.items())
+    ).distinct()
+    bots = build_bot_visitor_flags(sessions, max_daily).select("visitor_id", F.lit(True).alias("bot"))
+    channel = F.when(is_paid("utm_medium"), "paid").when(F.col("utm_medium") == ORGANIC_MEDIUM, "organic").otherwise("other")
+    return visits.join(bots, "visitor_id", "left").select(
+        "visitor_id", "visit_date", "page", *tags, channel.alias("channel"), F.coalesce("bot", F.lit(False)).alias("is_bot")
+    )
+
+
+def write_curated_visits(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Write clean visits, and visits without a time as they came, to two tables; returns the clean ones."""
+    sessions = read_sessions(spark, folder)
+    write_table(sessions.where("visit_date is null"), f"{out_folder}/quarantine", mode="errorifexists")
+    write_table(build_curated_visits(sessions), f"{out_folder}/visits", mode="errorifexists")
+    return spark.read.parquet(f"{out_folder}/visits")
+
+
+def curated_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean visit table for later analyses, in a new run folder, ``curated-<id>``, of the shared checkpoint folder."""
+    return write_curated_visits(spark, folder, f"{checkpoint_dir(spark).rstrip('/')}/curated-{uuid.uuid4()}")
+
+
 # ---------------------------------------------------------------- load checks
 
 def _checks(table: str) -> dict:

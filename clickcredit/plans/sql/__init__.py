@@ -1,13 +1,14 @@
 """Plain SQL statements that state what some queries return.
 
 Each ``<query>.sql`` file is written in the DuckDB dialect over views named
-``sessions``, ``leads``, ``vk_ads`` and ``ya_ads``, in the most direct form
+like the raw tables, in the most direct form
 (global windows, visit-by-lead pairs) rather than the scalable one the Spark
 jobs use.  The test suite runs both and compares the results.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -27,6 +28,6 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The SQL of a query; ``{campaign_daily}`` in a statement stands for that query's own."""
+    """The SQL of a query; the name of another in braces stands for that query's own SQL."""
     text = (_HERE / f"{SAME_RESULT.get(name, name)}.sql").read_text(encoding="utf-8")
-    return text.replace("{campaign_daily}", statement("campaign_daily")) if "{campaign_daily}" in text else text
+    return re.sub(r"\{(\w+)\}", lambda other: statement(other[1]), text)

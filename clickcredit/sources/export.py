@@ -23,6 +23,15 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+#: For files that another system reads back: every character and microsecond as stored.
+UPLOAD_OPTIONS = {
+    **CSV_OPTIONS,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
+
 
 def export_csv(report: DataFrame, path: str, *, mode: str = "overwrite") -> None:
     """Write an ordered, limited report as one CSV file inside folder ``path``."""

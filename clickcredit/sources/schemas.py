@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw marketing tables.
+"""Declared schemas of the raw marketing tables.
 
 Every column is nullable: the raw exports carry nulls in places the business
 rules say they should not, and the reports must keep those rows visible.
@@ -49,9 +49,32 @@ ADS = T.StructType(
     ]
 )
 
+# One row per budget line and planned day.
+SPEND_PLAN = T.StructType(
+    [
+        T.StructField("budget_id", T.LongType()),
+        T.StructField("plan_date", T.TimestampNTZType()),
+        T.StructField("utm_source", T.StringType()),
+        T.StructField("utm_medium", T.StringType()),
+        T.StructField("utm_campaign", T.StringType()),
+        T.StructField("planned_spend", T.LongType()),
+    ]
+)
+
+# One row each time the CRM closed a lead; a reopened lead has several.
+LEAD_CLOSINGS = T.StructType(
+    [
+        T.StructField("lead_id", T.StringType()),
+        T.StructField("closed_at", T.TimestampNTZType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "sessions": SESSIONS,
     "leads": LEADS,
     "vk_ads": ADS,
     "ya_ads": ADS,
 }
+
+#: Tables that only some reports need; the load checks cover the four above.
+EXTRA_SCHEMAS = {"spend_plan": SPEND_PLAN, "lead_closings": LEAD_CLOSINGS}

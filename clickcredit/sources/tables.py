@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickcredit.sources.schemas import TABLE_SCHEMAS
+from clickcredit.sources.schemas import EXTRA_SCHEMAS, TABLE_SCHEMAS
 
 # Stored types accepted in place of the declared one; the reader casts them.
 _ACCEPTED_ALTERNATIVES = {
@@ -24,6 +24,9 @@ _ACCEPTED_ALTERNATIVES = {
 }
 
 
+_DECLARED = {**TABLE_SCHEMAS, **EXTRA_SCHEMAS}
+
+
 class SchemaMismatch(ValueError):
     """The stored table does not carry the declared columns and types."""
 
@@ -43,7 +46,7 @@ def check_schema(spark: SparkSession, folder: str, name: str) -> dict[str, T.Dat
     :class:`SchemaMismatch` listing every missing column or wrong type.
     Extra stored columns are allowed: no job reads them.
     """
-    declared = TABLE_SCHEMAS[name]
+    declared = _DECLARED[name]
     stored = {f.name: f.dataType for f in _stored_schema(spark, table_path(folder, name)).fields}
     problems = []
     casts: dict[str, T.DataType] = {}
@@ -66,7 +69,7 @@ def check_schema(spark: SparkSession, folder: str, name: str) -> dict[str, T.Dat
 
 def read_table(spark: SparkSession, folder: str, name: str, *, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema."""
-    declared = TABLE_SCHEMAS[name]
+    declared = _DECLARED[name]
     casts = check_schema(spark, folder, name) if check else {}
     read_schema = T.StructType(
         [T.StructField(f.name, casts.get(f.name, f.dataType), True) for f in declared.fields]
@@ -100,16 +103,18 @@ def read_ya_ads(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class MarketingTables:
-    """The four raw inputs of every report, as lazily read DataFrames."""
+    """The raw inputs of the reports, as lazily read DataFrames."""
 
     sessions: DataFrame
     leads: DataFrame
     vk_ads: DataFrame
     ya_ads: DataFrame
+    spend_plan: DataFrame
+    lead_closings: DataFrame
 
 
 def load_tables(spark: SparkSession, folder: str, *names: str) -> MarketingTables:
-    """Read the named tables (all four by default); the others stay ``None``."""
+    """Read the named tables (by default those that most reports need); the others stay ``None``."""
     wanted = names or tuple(TABLE_SCHEMAS)
-    frames = {n: (read_table(spark, folder, n) if n in wanted else None) for n in TABLE_SCHEMAS}
+    frames = {n: (read_table(spark, folder, n) if n in wanted else None) for n in _DECLARED}
     return MarketingTables(**frames)

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ("sessions", "leads", "vk_ads", "ya_ads")
+TABLES = ("sessions", "leads", "vk_ads", "ya_ads", "spend_plan", "lead_closings")
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
