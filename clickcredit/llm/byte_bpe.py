@@ -31,9 +31,9 @@ from clickcredit.llm.common import read_table, stored_by
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Texts are numbered in blocks of about so many characters, or of one longer text.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 #: So many encoded words a task remembers; past that it starts anew, and a word seen again is encoded again.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

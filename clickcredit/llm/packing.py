@@ -8,11 +8,12 @@ place in the stream; Spark commits the files whole, wherever they lie.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,17 +28,26 @@ from clickcredit.llm.common import broadcast_if_small, read_table, stored, words
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: How a vocabulary must prepare texts for white space to part tokens and case not to matter.
+_WORDWISE = (
+    ["NFC", "Replace", "Lowercase"],
+    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
+)
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
     """Unsigned ids as ``width`` bits each, lowest bit first."""
+    if width in (8, 16, 32):
+        return ids.astype(f"<u{width // 8}").tobytes()
     bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(bits[:, :width], bitorder="little").tobytes()
 
 
 def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     """The ids from position ``start`` up to ``stop``, reading only their bytes."""
+    if width in (8, 16, 32):
+        return np.frombuffer(packed, f"<u{width // 8}", stop - start, start * width // 8).astype("<u4")
     first = start * width // 8
     part = np.frombuffer(packed, np.uint8, -(-stop * width // 8) - first, first)
     skip = start * width - first * 8
@@ -45,28 +55,55 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(np.pad(bits, ((0, 0), (0, 32 - width))), axis=1, bitorder="little").view("<u4").ravel()
 
 
+def _is_wordwise(vocabulary: str) -> bool:
+    """Whether texts may be encoded word by word, and capitals as small letters."""
+    found = json.loads(vocabulary)
+    normalizers = (found.get("normalizer") or {}).get("normalizers", [])
+    cuts = (found.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
+    return ([n["type"] for n in normalizers], cuts[0].get("pattern", {}).get("Regex")) == _WORDWISE
+
+
 class _WordIds(dict):
-    """Ids of words between white space, which no token of the vocabulary crosses.
+    """Ids of words between white space, each as little-endian unsigned 32-bit integers.
 
     The vocabulary is lower-case, and letters never share a token with punctuation, so a
-    capitalised word or one before a full stop is put together from known ones.
+    capitalised word or one before a full stop is put together from known ones.  Words of
+    small letters need no preparation and go straight to the vocabulary's merges.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: bytes) -> list[int]:
+        self.model = self.tokenizer.model
+        self.wordwise = _is_wordwise(vocabulary)
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        #: Byte-level vocabularies write every byte as a printable letter.
+        self.letters = {b: 256 + i for i, b in enumerate(others)}
+
+    def __missing__(self, word: bytes) -> bytes:
         plain = word.lower() if word.isascii() else word
         if plain != word:
             ids = self[plain]
         elif plain[-1:] in (b".", b",") and plain[-2:-1].isalnum():
             ids = self[plain[:-1]] + self[plain[-1:]]
         else:
-            ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+            text = word.decode("utf-8")
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                found = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.array(found, "<u4").tobytes()
         self[word] = ids
         return ids
 
+    def of_text(self, text: str | None) -> np.ndarray:
+        if not self.wordwise:
+            return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4")
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, words(text))), "<u4")
+
 
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> _WordIds:
@@ -80,10 +117,7 @@ def _packed(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, width: int
     for batch in batches:
         counts, blocks, starts = [], [], []
         for text in batch.column(1):
-            found = chain.from_iterable(map(ids_of.__getitem__, words(text.as_py())))
-            ids = np.fromiter(chain(found, (end_id,)), np.uint32)
-            if len(ids_of) > REMEMBERED_WORDS:
-                ids_of.clear()
+            ids = np.append(ids_of.of_text(text.as_py()), np.uint32(end_id))
             starts.append(start)
             counts.append(len(ids))
             blocks.append(pack_ids(ids, width))
@@ -97,7 +131,8 @@ def write_token_file(documents: DataFrame, vocabulary_path: str, end_id: int = E
 
     Rows are in ascending order of ``doc_id`` (NULL first) and hold the part of the file, the
     place of the first id in that part, the number of ids and the packed ids.  ``end_id`` closes
-    every document, an empty or NULL text too.
+    every document, an empty or NULL text too.  Rows that share an id, or have none, are in order of
+    their texts' hashes.  Strings of special tokens inside a text are ordinary text.
     """
     spark = documents.sparkSession
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -107,7 +142,8 @@ def write_token_file(documents: DataFrame, vocabulary_path: str, end_id: int = E
     arrow = documents.select("doc_id").limit(0).toArrow().schema.field(0).type
     schema = pa.schema([("doc_id", arrow), ("part", pa.int32()), ("part_start", pa.int64()), ("n_tokens", pa.int64()), ("packed", pa.binary())])
     encode = partial(_packed, vocabulary=spark.sparkContext.broadcast(vocabulary), width=width, end_id=end_id, schema=schema)
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    place = ["doc_id", F.xxhash64("text")]
+    ordered = documents.select("doc_id", "text").repartitionByRange(*place).sortWithinPartitions(*place)
     return stored(ordered.mapInArrow(encode, f"doc_id {kind.simpleString()}, part int, part_start long, n_tokens long, packed binary")), width
 
 

@@ -164,9 +164,10 @@ def fit_forest(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     rows = (
         documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         .select("quality", (order % 2 == 0).alias("fits"), text_statistics("text").alias("s"))
-        .select("quality", "fits", "s.*").where(F.col("n_words") >= MIN_WORDS).toPandas()
+        .select("quality", "fits", "s.*").toPandas()
     )
-    rows = rows.sort_values(list(rows.columns))
+    # Filtered here: Spark would push a condition on the statistics below the join and compute them for every document.
+    rows = rows[rows["n_words"] >= MIN_WORDS].sort_values(list(rows.columns))
     fits, good = rows["fits"].to_numpy(bool), rows["quality"].to_numpy() == 1
     if not (fits & good).any() or not (~fits & good).any():
         return None

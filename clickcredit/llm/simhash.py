@@ -222,8 +222,13 @@ def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_col
     ).distinct())
     own_id = F.col(f"`{id_column}`")
     named = documents.where(own_id.isNotNull()).withColumn("_text_hash", F.xxhash64(F.col(f"`{text_column}`")))
+    repeated = kept(groups.where("id is not null").groupBy(F.col("id").alias("_copy_id"), F.col("text_hash").alias("_copy_hash")).count().where("count > 1").drop("count"))
     same = (own_id == F.col("_copy_id")) & (F.col("_text_hash") == F.col("_copy_hash"))
-    single = named.join(broadcast_if_small(copies), same, "left_anti").dropDuplicates([id_column, "_text_hash"])
+    single = named.join(broadcast_if_small(copies), same, "left_anti")
+    if not repeated.isEmpty():
+        again = broadcast_if_small(repeated)
+        first = single.join(again, same, "left_semi").dropDuplicates([id_column, "_text_hash"])
+        single = single.join(again, same, "left_anti").union(first)
     return single.drop("_text_hash").union(documents.where(own_id.isNull()))
 
 

@@ -28,18 +28,22 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
 
 
-def _sums_before(numbers: Column) -> Column:
-    """For each number the sum of those before it, by sums of whole blocks and of the rest."""
+def _largest(numbers: Column) -> Column:
+    return F.coalesce(F.array_max(numbers), F.lit(0))
+
+
+def _before(numbers: Column, total: Callable[[Column], Column], add: Callable[[Column, Column], Column]) -> Column:
+    """For each number the total of those before it, from the totals of whole blocks and of the rest."""
 
     def within(numbers: Column, before: Column) -> Column:
-        return F.transform(numbers, lambda _, i: before[F.floor(i / _BLOCK).cast("int")] + _total(
+        return F.transform(numbers, lambda _, i: add(before[F.floor(i / _BLOCK).cast("int")], total(
             F.slice(numbers, F.floor(i / _BLOCK).cast("int") * _BLOCK + 1, i % _BLOCK)
-        ))
+        )))
 
     def blocks(numbers: Column) -> Column:
         every = F.sequence(F.lit(0), F.floor(F.size(numbers) / _BLOCK).cast("int"))
-        sums = F.transform(every, lambda b: _total(F.slice(numbers, b * _BLOCK + 1, _BLOCK)))
-        return let(sums, lambda sums: F.transform(sums, lambda _, b: _total(F.slice(sums, F.lit(1), b))))
+        totals = F.transform(every, lambda b: total(F.slice(numbers, b * _BLOCK + 1, _BLOCK)))
+        return let(totals, lambda totals: F.transform(totals, lambda _, b: total(F.slice(totals, F.lit(1), b))))
 
     return let(numbers, lambda numbers: let(blocks(numbers), lambda before: within(numbers, before)))
 
@@ -49,7 +53,7 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
 
     def located(gaps: Column, found: Column) -> Column:
         steps = F.transform(found, lambda m, i: F.length(gaps[i]) + F.length(m))
-        return let(_sums_before(steps), lambda before: F.transform(found, lambda m, i: let(
+        return let(_before(steps, _total, Column.__add__), lambda before: F.transform(found, lambda m, i: let(
             before[i] + F.length(gaps[i]),
             lambda start: F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(m)).alias("stop"), m.alias("text")),
         )))
@@ -73,7 +77,7 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans count as one."""
 
     def rebuilt(spans: Column) -> Column:
-        reached = F.transform(spans, lambda _, i: F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda s: s["stop"])), F.lit(0)))
+        reached = _before(F.transform(spans, lambda s: s["stop"]), _largest, F.greatest)
         pieces = F.zip_with(spans, reached, lambda s, end: F.when(
             s["start"] >= end, F.concat(F.substring(text, end + 1, s["start"] - end), F.lit("["), F.upper(s["kind"]), F.lit("]"))
         ).otherwise(""))

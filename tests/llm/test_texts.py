@@ -8,16 +8,17 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from clickcredit.llm import byte_bpe, chat, language, packing, urls
 
-TEXTS = [None, "", "it's  a\ttest \n\n of 1234 wörds, Привет 世界! <|endoftext|>", "word " * 5_000, "́x\x1c\x85y 'll'll", "one"]
+TEXTS = [None, "", "it's  a\ttest \n\n of 1234 wörds, Привет 世界! <|endoftext|>", "word " * 5_000, "́x\x1c\x85y 'll'll", "one", "Été ÉTÉ été e\u0301te\u0301. ΟΔΟΣ οδος ǅ İx ß ẞ ﬁ ª x² don't, a.b. ..", "Straße, Ünïcode."]
 
 
 def _documents(spark):
-    return spark.createDataFrame([*enumerate(TEXTS), (5, "one")], "doc_id long, text string").repartition(3)
+    return spark.createDataFrame([*enumerate(TEXTS), (5, "one"), (5, "two"), (None, "one")], "doc_id long, text string").repartition(3)
 
 
 def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark, monkeypatch):
@@ -25,30 +26,34 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark, monkeypatch)
     ranks = byte_bpe.default_ranks()
     coder = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = byte_bpe.decode(byte_bpe.encode(_documents(spark), ranks), ranks).collect()
-    assert len(rows) == len(TEXTS) + 1
+    assert len(rows) == len(TEXTS) + 3
     for row in rows:
-        text = TEXTS[row.doc_id] or ""
+        text = bytes(row.text_bytes).decode()
         assert np.frombuffer(row.tokens, "<u4").tolist() == coder.encode_ordinary(text)
-        assert bytes(row.text_bytes).decode() == text
+        assert row.doc_id in (None, 5) or text == (TEXTS[row.doc_id] or "")
 
 
-def test_packed_ids_can_be_read_from_any_position():
-    ids = np.random.default_rng(0).integers(0, 1 << 17, 1_000).astype(np.uint32)
-    packed = packing.pack_ids(ids, 17)
-    assert len(packed) == -(-17 * 1_000 // 8)
+@pytest.mark.parametrize("width", [1, 8, 15, 16, 17, 32])
+def test_packed_ids_can_be_read_from_any_position(width):
+    ids = np.random.default_rng(0).integers(0, 1 << width, 1_000).astype(np.uint32)
+    packed = packing.pack_ids(ids, width)
+    bits = "".join(f"{i:0{width}b}"[::-1] for i in ids.tolist())
+    assert np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little")[: len(bits)].tolist() == list(map(int, bits))
     for start, stop in ((0, 1_000), (3, 4), (501, 777), (1_000, 1_000)):
-        assert packing.unpack_ids(packed, 17, start, stop).tolist() == ids[start:stop].tolist()
+        assert packing.unpack_ids(packed, width, start, stop).tolist() == ids[start:stop].tolist()
 
 
-def test_token_file_is_in_order_and_equals_the_library(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+@pytest.mark.parametrize("name", [packing.VOCABULARY_FILE, "byte_bpe_50k.json"])
+def test_token_file_is_in_order_and_equals_the_library(spark, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     file, width = packing.write_token_file(_documents(spark), path)
     start = 0
     for row in packing.read_token_file(file).orderBy("start").collect():
         ids = packing.unpack_ids(row.packed, width, 0, row.n_tokens).tolist()
-        assert (row.start, ids) == (start, tokenizer.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids + [packing.END_ID])
+        texts = ["one"] if row.doc_id is None else ["one", "two"] if row.doc_id == 5 else [TEXTS[row.doc_id] or ""]
+        assert row.start == start and ids in [tokenizer.encode(t, add_special_tokens=False).ids + [packing.END_ID] for t in texts]
         start += row.n_tokens
 
 
