@@ -11,11 +11,12 @@ vocabulary stands for which of the other, as needed to carry embeddings or teach
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -82,17 +83,24 @@ def aligned_runs(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[bool, i
 
 
 class _Words(dict):
-    """Tokens of both tokenizers for every word met so far, as two lists of ids."""
+    """Tokens of both tokenizers for every word met so far.
+
+    Per word: whether both render it byte by byte, then for A and B each the ids, the number of
+    bytes of each token, and the ids as text.
+    """
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         self.bytewise = Tokenizer.from_str(byte_vocabulary)
         self.bytewise.encode_special_tokens = True
+        self.merges = self.bytewise.model
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
         letters, pieces = _byte_letters(), [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
         if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
             raise ValueError("the piece model has pieces with a space after other text, so words cannot be encoded one by one")
         self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.bytewise.get_vocab(with_added_tokens=False).items()}
         self.b_bytes = dict(enumerate(map(_piece_bytes, pieces)))
+        self.letters = {byte: letter for letter, byte in letters.items()}
+        self.names = [str(i) for i in range(max(self.bytewise.get_vocab_size(), len(pieces)))]
 
     def learn(self, words: set[str]) -> None:
         if len(self) > REMEMBERED_WORDS:
@@ -100,10 +108,19 @@ class _Words(dict):
         new = [word for word in words if word not in self]
         if not new:
             return
-        found = self.bytewise.encode_batch_fast(new, add_special_tokens=False)
-        pieces = self.pieces.encode([word[1:] for word in new], num_threads=1)
-        for word, a, b in zip(new, found, pieces):
-            self[word] = (a.ids, b or [self.pieces.piece_to_id(_SPACE)])
+        # Letters after one space are never cut, so they go straight to the vocabulary's merges.
+        plain = {word: [t.id for t in self.merges.tokenize(word.encode("utf-8").decode("latin-1").translate(self.letters))]
+                 for word in new if word[1:].isalpha() and word[0] == " "}
+        mixed = [word for word in new if word not in plain]
+        plain.update(zip(mixed, (found.ids for found in self.bytewise.encode_batch_fast(mixed, add_special_tokens=False))))
+        for word, b in zip(new, self.pieces.encode([word[1:] for word in new], num_threads=1)):
+            ids = plain[word], b or [self.pieces.piece_to_id(_SPACE)]
+            parts = [self.a_bytes[i] for i in ids[0]], [self.b_bytes[i] for i in ids[1]]
+            whole = word.encode("utf-8")
+            faithful = b"".join(parts[0]) == whole == b"".join(parts[1])
+            self[word] = (faithful, *(side for i, p in zip(ids, parts) for side in (tuple(i), tuple(map(len, p)), tuple(map(self.names.__getitem__, i)))))
+        # Nothing here refers to itself: the collector need not walk the remembered words again and again.
+        gc.freeze()
 
 
 @lru_cache(maxsize=1)
@@ -120,14 +137,12 @@ def _align(text: str, known: _Words) -> tuple[int, int, int, str, np.ndarray]:
         return nothing
     parts = _cut(" " + text)
     known.learn(set(parts))
-    tokens = [known[part] for part in parts]
-    a, b = (list(chain.from_iterable(side)) for side in zip(*tokens))
-    a_parts, b_parts = [known.a_bytes[i] for i in a], [known.b_bytes[i] for i in b]
-    whole = (" " + text).encode("utf-8")
-    if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+    faithful, *sides = zip(*map(known.__getitem__, parts))
+    if not all(faithful):
         return nothing
-    a_names, b_names, groups, a_last, b_last = list(map(str, a)), list(map(str, b)), [], [], []
-    for single, i, k, j, m in aligned_runs(*(np.cumsum([*map(len, parts)]).tolist() for parts in (a_parts, b_parts))):
+    a, a_sizes, a_names, b, b_sizes, b_names = (list(chain.from_iterable(side)) for side in sides)
+    groups, a_last, b_last = [], [], []
+    for single, i, k, j, m in aligned_runs(list(accumulate(a_sizes)), list(accumulate(b_sizes))):
         if single:
             groups.extend(map("|".join, zip(a_names[i:k], b_names[j:m])))
             a_last.extend(a[i:k])

@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Shingles of so many documents are sorted and dealt at once, or those of one longer text.
 BLOCK_SHINGLES = 2_000_000
+#: Repeated shingles are sought in buckets: one for about so many characters, and one to eight a shuffle partition.
+BUCKET_CHARS = 12_000_000
 #: How often documents meet new hubs before groups are opened, and how many hubs each time.
 HUB_TURNS, HUBS = 2, 3
 #: Distinct words whose hashes a Python worker remembers.
@@ -155,7 +157,8 @@ def repeated_shingles(documents: DataFrame, width: int = SHINGLE_WORDS, min_perc
     kind = documents.schema["doc_id"].dataType.simpleString()
     dealt, sets = _DEALT.format(kind), _SETS.format(kind)
     dealt_schema, sets_schema = (spark.createDataFrame([], s).toArrow().schema for s in (dealt, sets))
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chars, partitions = documents.agg(F.sum(F.length("text"))).first()[0] or 0, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, min(chars // BUCKET_CHARS, 8 * partitions))
     rows = documents.select("doc_id", "text").mapInArrow(partial(_deal, schema=dealt_schema, width=width, buckets=buckets), dealt)
 
     def returned(rows: pa.Table) -> pa.Table:
