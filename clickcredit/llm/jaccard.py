@@ -5,12 +5,12 @@ documents too.  So the first step finds the shingles that occur more than once:
 by hash to places that count them, and the repeated ones return to their documents.  Most documents
 have too few of them and are done.
 
-The others are searched by groups.  Similar documents are partitioned into groups: each is compared with a few
-hubs, documents that share most of its rarest shingles, and linked ones form a group.  A matrix of
-shingles and groups holds the union of each group's shingles.  How many shingles of a document lie in
-another group's union bounds its similarity to every member, and only groups that reach the bound
-are opened and compared document by document.  A large group of near copies is one group, so it is
-neither compared pair by pair nor held in one task.
+The others are searched by groups.  Similar documents are partitioned into groups: each is compared
+with a few hubs, documents that share most of its rarest shingles, and linked ones form a group.  A
+matrix of shingles and groups holds the union of each group's rarest shingles.  Where a document meets
+another group's union, the shingles that are left from there on bound what it can share with any
+member, and only groups that reach the bound are opened and compared document by document.  A large
+group of near copies is one group, so its members are neither compared pair by pair nor held in one task.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BLOCK_SHINGLES = 2_000_000
 BUCKET_CHARS = 12_000_000
 #: How often documents meet new hubs before groups are opened, and how many hubs each time.
 HUB_TURNS, HUBS = 2, 3
+#: Sets with so many repeated shingles in all (8 bytes each) are sent to every executor to be compared; more are shuffled.
+BROADCAST_SHINGLES = 4_000_000
 #: Distinct words whose hashes a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
 _WEIGHTS = np.random.default_rng(13).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -195,23 +197,26 @@ def _hub_links(rarest: DataFrame, sets: DataFrame, percent: int, turn: int) -> D
 
 
 def _links_between_groups(rarest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of documents to members of other groups whose union of shingles holds enough of theirs."""
-    other = rarest.select("shingle", F.col("group").alias("opened")).distinct()
-    met = stored(rarest.join(other, "shingle").where("opened < `group`").select("place", "opened").distinct())
-    groups = rarest.select("place", "group").distinct()
-    shingles = sets.select("place", "n_shingles", F.explode("shingles").alias("shingle"))
-    unions = (
-        shingles.join(groups, "place").join(met.select(F.col("opened").alias("group")).distinct(), "group", "left_semi")
-        .select("shingle", F.col("group").alias("opened")).distinct()
-    )
-    bound = met.join(shingles, "place").join(unions, ["shingle", "opened"]).groupBy("place", "opened").agg(
-        F.count("*").alias("common"), F.first("n_shingles").alias("n")
+    """Links of documents to members of larger groups, of which only those that can hold a partner are opened.
+
+    From their first common shingle on, two sets can share no more than either has ``left``; a group
+    is given the most that any member has left there, and its smallest set.
+    """
+    sizes = rarest.groupBy("group").agg(F.count_distinct("place").alias("members"))
+    rows = stored(rarest.join(sizes, "group").withColumn("rank", F.struct("members", "group")))
+    unions = rows.groupBy("shingle", F.col("rank").alias("opened")).agg(F.max("left").alias("most_left"), F.min("n").alias("least_n"))
+
+    def enough(left: str, n: str) -> Column:
+        return (100 + percent) * F.least("left", left) >= percent * (F.col("n") + F.col(n))
+
+    opened = stored(
+        rows.join(unions, "shingle").where((F.col("rank") < F.col("opened")) & enough("most_left", "least_n")).select("place", "opened").distinct()
     )
-    opened = stored(bound.where(100 * F.col("common") >= percent * F.col("n")).select("place", "opened"))
     if opened.isEmpty():
-        return opened.toDF("one", "other")
-    members = rarest.select("shingle", F.col("group").alias("opened"), F.col("place").alias("other"))
-    pairs = rarest.select("place", "shingle").join(opened, "place").join(members, ["shingle", "opened"])
+        return opened.select(F.col("place").alias("one"), F.col("place").alias("other"))
+    members = rows.select("shingle", F.col("rank").alias("opened"), F.col("place").alias("other"), F.col("left").alias("other_left"), F.col("n").alias("other_n"))
+    queries = rows.select("place", "shingle", "left", "n").join(opened, "place")
+    pairs = queries.join(members, ["shingle", "opened"]).where(enough("other_left", "other_n"))
     return stored(_similar(pairs.select(F.col("place").alias("one"), "other").distinct(), sets, percent))
 
 
@@ -223,7 +228,13 @@ def set_links(sets: DataFrame, min_percent: int = MIN_PERCENT) -> list[DataFrame
     """
     sets = sets.where("shingles is not null").select("place", "n_shingles", "shingles")
     needed = F.ceil(F.col("n_shingles") * min_percent / 100).cast("int")
-    rarest = stored(sets.select("place", F.explode(F.slice("shingles", F.lit(1), F.size("shingles") - needed + 1)).alias("shingle")))
+    first = F.posexplode(F.slice("shingles", F.lit(1), F.size("shingles") - needed + 1)).alias("at", "shingle")
+    rarest = stored(
+        sets.select("place", F.col("n_shingles").alias("n"), F.size("shingles").alias("size"), first)
+        .select("place", "n", "shingle", (F.col("size") - F.col("at")).alias("left"))
+    )
+    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        sets = F.broadcast(sets)
     found: list[DataFrame] = []
     for turn in range(HUB_TURNS):
         groups = stored(_grouped(rarest, found))
