@@ -35,7 +35,7 @@ BLOCK_SHINGLES = 2_000_000
 #: Repeated shingles are sought in buckets: one for about so many characters, and one to eight a shuffle partition.
 BUCKET_CHARS = 12_000_000
 #: How often documents meet new hubs before groups are opened, and how many hubs each time.
-HUB_TURNS, HUBS = 2, 3
+HUB_TURNS, HUBS = 2, 8
 #: Sets with so many repeated shingles in all (8 bytes each) are sent to every executor to be compared; more are shuffled.
 BROADCAST_SHINGLES = 4_000_000
 #: Distinct words whose hashes a Python worker remembers.
@@ -188,8 +188,9 @@ def _grouped(rows: DataFrame, links: list[DataFrame]) -> DataFrame:
 
 
 def _hub_links(rarest: DataFrame, sets: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Links to hubs of other groups: each shingle's hub is the place of smallest hash among those that have it."""
-    hubs = rarest.groupBy("shingle").agg(F.min_by(F.struct("place", "group"), F.xxhash64("place", F.lit(turn))).alias("hub"))
+    """Links to hubs of other groups: each shingle's hubs are the places of smallest hash, by several hashes, among those that have it."""
+    first = (F.min_by(F.struct("place", "group"), F.xxhash64("place", F.lit(turn * HUBS + i))) for i in range(HUBS))
+    hubs = rarest.groupBy("shingle").agg(F.array_distinct(F.array(*first)).alias("hubs")).select("shingle", F.explode("hubs").alias("hub"))
     met = rarest.join(hubs, "shingle").where(F.col("group") != F.col("hub.group"))
     shared = met.groupBy(F.col("place").alias("one"), F.col("hub.place").alias("other")).agg(F.count("*").alias("shared"))
     rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("shared"), "other"))
