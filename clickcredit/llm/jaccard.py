@@ -20,6 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -113,7 +114,7 @@ def _deal(batches: Iterator[pa.RecordBatch], schema: pa.Schema, width: int, buck
 
 def _repeated(rows: pa.Table) -> pa.Table:
     """The rows of one bucket with only the shingles that occur in more than one set, and how often they do."""
-    dealt = rows.filter(pa.compute.is_valid(rows["shingles"]))
+    dealt = rows.filter(pc.is_valid(rows["shingles"]))
     if not len(dealt):
         return rows
     parts = [np.cumsum(_unpack(s, n, np.uint64), dtype=np.uint64) for s, n in zip(dealt["shingles"].to_pylist(), dealt["n"].to_pylist())]
@@ -124,7 +125,7 @@ def _repeated(rows: pa.Table) -> pa.Table:
         again = count > 1
         owners = _unpack(row["owners"], row["n"], np.uint32)[again]
         found.append(row | {"n": len(owners), "shingles": _pack(values[again]), "owners": _pack(owners), "counts": _pack(count[again])})
-    return pa.concat_tables([rows.filter(pa.compute.is_null(rows["shingles"])), pa.Table.from_pylist(found, rows.schema)])
+    return pa.concat_tables([rows.filter(pc.is_null(rows["shingles"])), pa.Table.from_pylist(found, rows.schema)])
 
 
 _SETS = "doc_id {}, place long, n_shingles long, shingles array<long>"
@@ -132,7 +133,7 @@ _SETS = "doc_id {}, place long, n_shingles long, shingles array<long>"
 
 def _with_repeated(rows: pa.Table, schema: pa.Schema, percent: int) -> pa.Table:
     """The documents of one block; the first of each set that can have partners holds its repeated shingles, rarest first."""
-    dealt, documents = rows.filter(pa.compute.is_valid(rows["shingles"])), rows.filter(pa.compute.is_null(rows["shingles"])).sort_by("place")
+    dealt, documents = rows.filter(pc.is_valid(rows["shingles"])), rows.filter(pc.is_null(rows["shingles"])).sort_by("place")
     packed = {name: dealt[name].to_pylist() for name in ("n", "shingles", "owners", "counts")}
     owners, values, counts = (
         np.concatenate([np.zeros(0, kind), *(_unpack(p, n, kind) for p, n in zip(packed[name], packed["n"]))])
