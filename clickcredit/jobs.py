@@ -21,7 +21,7 @@ from clickcredit.plans import (
     spending,
     traffic,
 )
-from clickcredit.streaming import incremental
+from clickcredit.streaming import incremental, visit_store
 from clickcredit.streaming import jobs as streaming
 
 JOBS = {
@@ -33,6 +33,8 @@ JOBS = {
     "budget_control_monthly": budgets.budget_control_monthly,
     "unit_costs_by_campaign_month": budgets.unit_costs_by_campaign_month,
     "click_fraud_cost": budgets.click_fraud_cost,
+    "visitor_profitability": budgets.visitor_profitability,
+    "attribution_restatements": conversions.attribution_restatements,
     # last-paid-click attribution
     "visitor_last_paid_touch": campaign.visitor_last_paid_touch,
     "attributed_leads": campaign.attributed_leads,
@@ -81,6 +83,7 @@ JOBS = {
     "approx_top_landing_pages": traffic.approx_top_landing_pages,
     "sampled_visitor_sessions": traffic.sampled_visitor_sessions,
     "landing_page_performance": traffic.landing_page_performance,
+    "campaign_audience_overlap": traffic.campaign_audience_overlap,
     # spend over time
     "platform_spend_share": spending.platform_spend_share,
     "spend_pacing": spending.spend_pacing,
@@ -112,6 +115,7 @@ JOBS = {
     "markov_chain_attribution": paths.markov_chain_attribution,
     "shapley_attribution": paths.shapley_attribution,
     "visitor_paths": paths.visitor_paths,
+    "visitor_paths_by_campaign": paths.visitor_paths_by_campaign,
     "top_conversion_paths": paths.top_conversion_paths,
     # learned models
     "purchase_propensity_model": models.purchase_propensity_model,
@@ -128,4 +132,5 @@ JOBS = {
     "stream_bot_alerts": streaming.stream_bot_alerts,
     "stream_spend_anomaly_alerts": streaming.stream_spend_anomaly_alerts,
     "incremental_campaign_daily": incremental.incremental_campaign_daily,
+    "compact_visit_store": visit_store.compact_visit_store,
 }

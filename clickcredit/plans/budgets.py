@@ -1,4 +1,4 @@
-"""Spend against plans, against its results month by month, and the part of it lost to bots."""
+"""Spend against plans, against its results by month and by visitor, and the part of it lost to bots."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickcredit.functions.rules import day, is_paid, month_start, safe_ratio
 from clickcredit.operators.spend import UTM, campaign_spend, union_ads
 from clickcredit.plans.campaign import campaign_funnel
+from clickcredit.plans.conversions import purchased_leads
 from clickcredit.plans.hygiene import BOT_MAX_DAILY_VISITS, build_bot_visitor_flags
 from clickcredit.sources.tables import load_tables
 
@@ -50,6 +51,13 @@ def unit_costs_by_campaign_month(spark: SparkSession, folder: str) -> DataFrame:
     return build_unit_costs_by_month(campaign_funnel(spark, folder))
 
 
+def clicks_by_visitor(sessions: DataFrame) -> DataFrame:
+    """Paid clicks per day, campaign tags and visitor; a click fired twice counts once."""
+    return sessions.where(is_paid("medium") & F.col("visit_date").isNotNull()).distinct().groupBy(
+        day("visit_date").alias("day"), F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"), "visitor_id"
+    ).count()
+
+
 def build_click_fraud_cost(sessions: DataFrame, vk_ads: DataFrame, ya_ads: DataFrame, max_daily: int = BOT_MAX_DAILY_VISITS) -> DataFrame:
     """Days and campaigns with paid clicks of bot visitors, and the share of their spend that those clicks took.
 
@@ -57,10 +65,7 @@ def build_click_fraud_cost(sessions: DataFrame, vk_ads: DataFrame, ya_ads: DataF
     the bots' own clicks are never joined one by one.
     """
     bots = build_bot_visitor_flags(sessions, max_daily).select("visitor_id", F.lit(True).alias("bot"))
-    clicks = sessions.where(is_paid("medium") & F.col("visit_date").isNotNull()).distinct().groupBy(
-        day("visit_date").alias("day"), F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"), "visitor_id"
-    ).count()
-    counted = clicks.join(bots, "visitor_id", "left").groupBy("day", *UTM).agg(
+    counted = clicks_by_visitor(sessions).join(bots, "visitor_id", "left").groupBy("day", *UTM).agg(
         F.sum("count").alias("clicks"), F.sum(F.when(F.col("bot"), F.col("count"))).alias("bot_clicks")
     )
     spend = campaign_spend(union_ads(vk_ads, ya_ads)).where("spent > 0").withColumnRenamed("campaign_day", "day")
@@ -73,3 +78,30 @@ def click_fraud_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Ad spend lost to clicks of bot visitors, as evidence for refund claims."""
     t = load_tables(spark, folder, "sessions", "vk_ads", "ya_ads")
     return build_click_fraud_cost(t.sessions, t.vk_ads, t.ya_ads)
+
+
+def build_visitor_profitability(sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame, ya_ads: DataFrame) -> DataFrame:
+    """What each visitor with an ad click cost and paid.
+
+    A day's spend on a campaign is shared equally among that day's clicks with the same tags; spend
+    without a click falls to nobody, and a click without spend is free.  Clicks are counted per visitor
+    first, so a bot's clicks meet the price of a click as one row a day and campaign.
+    """
+    clicks = clicks_by_visitor(sessions)
+    spend = campaign_spend(union_ads(vk_ads, ya_ads)).withColumnRenamed("campaign_day", "day")
+    prices = clicks.groupBy("day", *UTM).agg(F.sum("count").alias("clicks")).join(spend, ["day", *UTM])
+    priced = clicks.join(prices.select("day", *UTM, (F.col("spent") / F.col("clicks")).alias("price")), ["day", *UTM], "left")
+    costs = priced.groupBy("visitor_id").agg(
+        F.sum("count").alias("clicks"), F.coalesce(F.sum(F.col("count") * F.col("price")), F.lit(0.0)).alias("ad_cost")
+    )
+    bought = purchased_leads(leads).groupBy("visitor_id").agg(F.count("*").alias("purchases"), F.sum("amount").alias("revenue"))
+    revenue = F.coalesce("revenue", F.lit(0))
+    return costs.join(bought, "visitor_id", "left").select(
+        "visitor_id", "clicks", "ad_cost", F.coalesce("purchases", F.lit(0)).alias("purchases"), revenue.alias("revenue"), (revenue - F.col("ad_cost")).alias("profit")
+    )
+
+
+def visitor_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad cost against revenue per visitor, to find customers and traffic that cost more than they bring."""
+    t = load_tables(spark, folder)
+    return build_visitor_profitability(t.sessions, t.leads, t.vk_ads, t.ya_ads)

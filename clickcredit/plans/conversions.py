@@ -1,4 +1,4 @@
-"""What ad clicks became: purchases for the ad platform, payback of spend, and the share of visitors won over time."""
+"""What ad clicks became: purchases for the ad platform, payback of spend, credit that moves later, and visitors won over time."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcredit.functions.rules import day, days_between, is_paid, is_purchase, month_start, safe_ratio
+from clickcredit.functions.rules import ascending_nulls_last, day, days_between, is_paid, is_purchase, latest_first, month_start, safe_ratio
 from clickcredit.operators.attribution import leads_after_click
 from clickcredit.operators.conversion import delay_buckets_from_histogram
 from clickcredit.operators.scan import keyed_last_values
 from clickcredit.operators.spend import union_ads
-from clickcredit.operators.touches import first_visit, last_paid_touch
+from clickcredit.operators.touches import first_visit, last_paid_touch, pick_per_group
 from clickcredit.session import checkpoint_dir
 from clickcredit.sources.export import UPLOAD_OPTIONS, write_table
 from clickcredit.sources.tables import load_tables
@@ -110,6 +110,43 @@ def spend_payback_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return build_spend_payback(t.sessions, t.leads, t.vk_ads, t.ya_ads)
 
 
+# ------------------------------------------------------ credit restated later
+
+def build_attribution_restatements(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Leads and revenue per click month and source, as each month's closing report would have credited them.
+
+    A lead can only belong to its visitor's last paid click by the end of the lead's own month: clicks
+    of later months come after the lead and end its credit.  So every lead has at most one click and one
+    span of months, and history isn't attributed anew for each month; only the totals of equal spans
+    are spread over their months.
+    """
+    clicks = pick_per_group(
+        sessions.where(is_paid("medium") & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).withColumn("click_month", month_start("visit_date")),
+        ["visitor_id", "click_month"], latest_first("visit_date") + ascending_nulls_last("source", "medium", "campaign"), ["visit_date", "source"],
+    )
+    following = F.lead("click_month").over(Window.partitionBy("visitor_id").orderBy("click_month"))
+    created = leads.where("created_at is not null").dropDuplicates(["lead_id"]).select(
+        "visitor_id", "created_at", month_start("created_at").alias("lead_month"), is_purchase().alias("purchase"), "amount"
+    )
+    in_force = (F.col("click_month") <= F.col("lead_month")) & F.coalesce(F.col("lead_month") < F.col("next_month"), F.lit(True))
+    credited = created.join(clicks.withColumn("next_month", following), "visitor_id").where(in_force & (F.col("visit_date") <= F.col("created_at")))
+    spans = credited.groupBy("lead_month", "next_month", "click_month", F.col("source").alias("utm_source")).agg(
+        F.count("*").alias("leads"), F.count_if("purchase").alias("purchases"), F.sum(F.when(F.col("purchase"), F.col("amount"))).alias("revenue")
+    ).withColumn("last_month", leads.select(F.max(month_start("created_at"))).scalar())
+    until = F.least(F.add_months("next_month", -1), "last_month")
+    months = spans.withColumn("as_of_month", F.explode(F.sequence("lead_month", until, F.expr("interval 1 month"))))
+    reported = leads.select(month_start("created_at").alias("as_of_month")).distinct()
+    return months.join(reported, "as_of_month", "left_semi").groupBy("as_of_month", "click_month", "utm_source").agg(
+        F.sum("leads").alias("leads"), F.sum("purchases").alias("purchases"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")
+    )
+
+
+def attribution_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How the leads and revenue credited to a click month change in the reports of later months."""
+    t = load_tables(spark, folder, "sessions", "leads")
+    return build_attribution_restatements(t.sessions, t.leads)
+
+
 # ------------------------------------------------- visitors who may still convert
 
 def build_lead_conversion_curve(sessions: DataFrame, leads: DataFrame) -> DataFrame:

@@ -220,3 +220,37 @@ def landing_page_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Visits, visitors and resulting leads per landing page, ignoring query strings."""
     t = load_tables(spark, folder, "sessions", "leads")
     return build_landing_page_performance(t.sessions, t.leads)
+
+
+# ------------------------------------------------------------ shared audiences
+
+#: Two to this power entries in an audience sketch: 0.6% standard error, and 256 kB at most for a campaign.
+AUDIENCE_SKETCH_BITS = 15
+#: Campaigns are paired in so many times so many blocks, each of which can be a task of its own.
+PAIR_BLOCKS = 8
+
+
+def build_campaign_audience_overlap(sessions: DataFrame, sketch_bits: int = AUDIENCE_SKETCH_BITS) -> DataFrame:
+    """Approximate audiences of every two paid campaigns, and the visitors in both.
+
+    Visits are read once, into a theta sketch for each campaign; unlike HyperLogLog's, these can be
+    intersected, so no visitor is ever paired with another.  Errors are relative to the sizes of
+    the audiences, and for ``visitors_both`` to the two audiences together.
+    """
+    tags = ("source", "medium", "campaign")
+    audiences = sessions.where(is_paid("medium") & F.col("campaign").isNotNull()).groupBy(*tags).agg(
+        F.theta_sketch_agg("visitor_id", sketch_bits).alias("audience")
+    )
+    block, all_blocks = F.pmod(F.xxhash64(*tags), F.lit(PAIR_BLOCKS)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PAIR_BLOCKS - 1).cast("long")))
+    first = audiences.select(block.alias("row"), all_blocks.alias("column"), F.struct(*tags).alias("a"), F.col("audience").alias("audience_a"))
+    second = audiences.select(all_blocks.alias("row"), block.alias("column"), F.struct(*tags).alias("b"), F.col("audience").alias("audience_b"))
+    both = F.theta_intersection("audience_a", "audience_b")
+    return first.join(second, ["row", "column"]).where("a < b").select(
+        *(F.col(f"{side}.{tag}").alias(f"{tag}_{side}") for side in "ab" for tag in tags),
+        F.theta_sketch_estimate("audience_a").alias("visitors_a"), F.theta_sketch_estimate("audience_b").alias("visitors_b"), F.theta_sketch_estimate(both).alias("visitors_both"),
+    )
+
+
+def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visitors each two paid campaigns share, to stop paying twice for one audience."""
+    return build_campaign_audience_overlap(read_sessions(spark, folder))

@@ -29,19 +29,19 @@ from clickcredit.sources.schemas import TABLE_SCHEMAS
 from clickcredit.sources.tables import check_schema, table_path
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs_path(spark, path)
+    hpath, fs = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs_path(spark, path)
+    hpath, fs = fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 

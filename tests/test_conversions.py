@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcredit.operators.scan import keyed_last_values
-from clickcredit.plans import conversions, hygiene, organic
+from clickcredit.plans import budgets, conversions, hygiene, organic, traffic
 from clickcredit.sources.export import UPLOAD_OPTIONS
+from clickcredit.sources.tables import load_tables
 from tests.fixture import WON_REASON, ads_df, leads_df, sessions_df, ts
 
 
@@ -87,3 +88,37 @@ def test_visits_without_a_time_are_set_aside_unchanged(spark, data_root, scratch
     undated = sessions.where("visit_date is null")
     assert undated.count() == aside.count() > 0 and aside.exceptAll(undated).isEmpty()
     assert visits.count() == visits.distinct().count()
+
+
+def test_shared_audiences_are_within_the_stated_error(spark, data_root):
+    sessions = spark.read.parquet(f"{data_root}/sf0.01/sessions.parquet")
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in traffic.build_campaign_audience_overlap(sessions.union(sessions.limit(500))).collect()}
+    audiences = {}
+    for r in sessions.where(F.col("medium").isin("cpc", "cpm", "cpa", "youtube", "cpp", "tg", "social") & F.col("campaign").isNotNull()).collect():
+        audiences.setdefault((r.source, r.medium, r.campaign), set()).add(r.visitor_id)
+    pairs = [(a, b) for a in audiences for b in audiences if tuple(x.encode() for x in a) < tuple(x.encode() for x in b)]
+    assert len(pairs) == len(found) > 0
+    for a, b in pairs:
+        one, other = audiences[a], audiences[b]
+        for estimate, exact, whole in zip(found[a + b], (len(one), len(other), len(one & other)), (len(one), len(other), len(one | other))):
+            assert abs(estimate - exact) <= max(2, 0.03 * whole)
+
+
+def test_spend_of_days_with_clicks_is_shared_out_whole(spark, data_root):
+    t = load_tables(spark, f"{data_root}/odd")
+    cost = budgets.build_visitor_profitability(t.sessions, t.leads, t.vk_ads, t.ya_ads).agg(F.sum("ad_cost")).first()[0]
+    clicked = t.sessions.where("visit_date is not null and medium in ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')").select(
+        F.to_date("visit_date").alias("day"), F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign")
+    ).distinct()
+    spent = t.vk_ads.union(t.ya_ads).withColumn("day", F.to_date("campaign_date")).join(clicked, clicked.columns).agg(F.sum("daily_spent")).first()[0]
+    assert cost == pytest.approx(spent) and spent
+
+
+def test_newer_clicks_take_credit_over_from_their_month_on(spark):
+    sessions = sessions_df(spark, [("v", ts(5), "vk", "cpc", "a"), ("v", ts(9, month=5), "ya", "cpc", "b"), ("v", None, "ok", "cpc", "c")])
+    leads = leads_df(spark, [
+        ("v", "l1", 10, ts(6), None, 142), ("v", "l1", 10, ts(6), None, 142), ("v", "l2", None, ts(1, month=4), None, 142),
+        ("v", "l3", 5, ts(1, month=5), None, 142), ("v", "l4", 7, ts(10, month=5), None, 143), ("x", "l5", 1, ts(1, month=7), None, 142),
+    ])
+    found = {(r.as_of_month.month, r.click_month.month, r.utm_source): tuple(r)[3:] for r in conversions.build_attribution_restatements(sessions, leads).collect()}
+    assert found == {(3, 3, "vk"): (1, 1, 10), (4, 3, "vk"): (2, 2, 10), (5, 5, "ya"): (1, 0, 0), (7, 5, "ya"): (1, 0, 0)}
