@@ -1,8 +1,9 @@
 """Input hygiene: exact repeats, raw UTM variants and per-row checks.
 
-Repeated rows are found by grouping on every column, which Spark
-pre-aggregates on each map task, so even one row copied a billion times
-reaches the reducer as a few partial counts.
+Repeated rows are found by grouping on every column.  Whole rows are bulky, so
+they are dealt to as many tasks as the table needs and grouped there.  Rows
+with very many copies are grouped before they are dealt, so that even one row
+copied a billion times reaches the last task as a few partial counts.
 """
 
 from __future__ import annotations
@@ -12,10 +13,21 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.rules import normalized_text
 
+#: Whole rows that one task groups at a time.
+TASK_ROWS = 500_000
+#: Rows are counted by so many hash values to find those with very many copies.
+HASH_BUCKETS = 10_000
+
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     """Distinct rows of ``df`` (NULL equal to NULL) with how often each occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+    load = F.pmod(F.xxhash64(*df.columns), F.lit(HASH_BUCKETS))
+    loads = dict(df.groupBy(load).count().collect())
+    total, count = sum(loads.values()), F.count(F.lit(1)).alias(name)
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_ROWS + 1)
+    copied = [bucket for bucket, rows in loads.items() if rows > max(TASK_ROWS / 2, 4 * total / HASH_BUCKETS)]
+    dealt = df.where(~load.isin(copied)).repartition(tasks, *df.columns).groupBy(*df.columns).agg(count)
+    return dealt.unionByName(df.where(load.isin(copied)).groupBy(*df.columns).agg(count)) if copied else dealt
 
 
 def repeated_row_count(df: DataFrame) -> Column:
