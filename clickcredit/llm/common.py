@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.session import checkpoint_dir
+from clickcredit.session import checkpoint_dir, stored as stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,14 +36,6 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Like :func:`kept`, but as a compressed Parquet table: for texts and other bulky columns."""
-    spark = frame.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4()}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def stored_by(frame: DataFrame, key: str) -> DataFrame:
     """Like :func:`stored`, bucketed by ``key``: grouping or joining by it needs no shuffle of these rows.
 
