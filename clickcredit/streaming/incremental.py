@@ -87,8 +87,10 @@ def start_incremental_campaign_daily(spark: SparkSession, folder: str, run: str,
     out_path = f"{run}/table"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        visits = _unprefix(batch.where(F.col("kind") == "visit"), "s_").where(is_paid("medium"))
+        # Only paid visits count, without page and content: the batch is held in memory and read again by whole partitions.
+        wanted = (F.col("kind") != "visit") | is_paid("s_medium")
+        batch = batch.where(wanted).drop("s_landing_page", "s_content").persist()
+        visits = _unprefix(batch.where(F.col("kind") == "visit"), "s_")
         new_leads = _unprefix(batch.where(F.col("kind") == "lead"), "l_")
         new_spend = _unprefix(batch.where(F.col("kind") == "spend"), "a_")
         touched = visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
