@@ -9,7 +9,8 @@ stream ordered by time, touches before leads at the same instant:
 * a backward running sum over leads gives each touch the sum of the per-lead
   shares that reach it.
 
-Both are :func:`keyed_running_sums`, so a hot visitor is split across tasks.
+Both run within slices of a visitor's time, so a hot visitor is split across tasks.
+Only visitors with a lead take part: no other visit can earn credit.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcredit.functions.rules import is_paid, is_purchase, wall_clock_micros
-from clickcredit.operators.scan import keyed_running_sums
+from clickcredit.functions.rules import ascending_nulls_last, is_paid, is_purchase, wall_clock_micros
+from clickcredit.operators.scan import in_slices, sums_in_slices
+from clickcredit.session import stored
 
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
 MEASURES = ("leads", "purchases", "revenue")
@@ -35,36 +37,12 @@ def paid_touches_before_leads(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _tie(source, medium, campaign, landing_page, content, lead_id) -> Column:
-    """Tie-breaker within one instant: UTM ascending with NULLs last, then the rest."""
-    return F.struct(
-        source.isNull().alias("a"), source.alias("b"), medium.isNull().alias("c"), medium.alias("d"),
-        campaign.isNull().alias("e"), campaign.alias("f"), landing_page.alias("g"), content.alias("h"),
-        lead_id.alias("i"),
-    ).alias("_tie")
-
-
 def touch_lead_events(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """One stream of touches (kind 0) and distinct leads (kind 1) per visitor.
+    """One stored stream of touches (kind 0) and distinct leads (kind 1) of each visitor with a lead.
 
-    Columns: visitor_id, kind, at, the touch's UTM, lead_id and the three lead
-    measures (1, purchase flag, purchase amount with NULL as 0), and a
-    tie-breaking struct that orders events of one visitor strictly.
+    Columns: visitor_id, kind, at, the touch's UTM, the three lead measures (1,
+    purchase flag, purchase amount with NULL as 0), and the visitor's time slice.
     """
-    touches = paid_touches_before_leads(sessions).select(
-        "visitor_id",
-        F.lit(0).alias("kind"),
-        F.col("visit_date").alias("at"),
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-        F.lit(None).cast("string").alias("lead_id"),
-        F.lit(0.0).alias("m_leads"),
-        F.lit(0.0).alias("m_purchases"),
-        F.lit(0.0).alias("m_revenue"),
-        _tie(F.col("source"), F.col("medium"), F.col("campaign"), F.col("landing_page"), F.col("content"),
-             F.lit(None).cast("string")),
-    )
     lead_rows = (
         leads.where(F.col("lead_id").isNotNull() & F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
         .groupBy("lead_id")
@@ -75,6 +53,18 @@ def touch_lead_events(sessions: DataFrame, leads: DataFrame) -> DataFrame:
             F.max("amount").alias("amount"),
         )
     )
+    # An inner join, as Spark would move a semi join below the distinct, where a hot visitor can't be split.
+    touches = paid_touches_before_leads(sessions).join(lead_rows.select("visitor_id").distinct(), "visitor_id").select(
+        "visitor_id",
+        F.lit(0).alias("kind"),
+        F.col("visit_date").alias("at"),
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+        F.lit(0.0).alias("m_leads"),
+        F.lit(0.0).alias("m_purchases"),
+        F.lit(0.0).alias("m_revenue"),
+    )
     null_text = F.lit(None).cast("string")
     lead_events = lead_rows.select(
         "visitor_id",
@@ -83,19 +73,20 @@ def touch_lead_events(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         null_text.alias("utm_source"),
         null_text.alias("utm_medium"),
         null_text.alias("utm_campaign"),
-        "lead_id",
         F.lit(1.0).alias("m_leads"),
         F.col("_bought").alias("m_purchases"),
         (F.col("_bought") * F.coalesce(F.col("amount"), F.lit(0)).cast("double")).alias("m_revenue"),
-        _tie(null_text, null_text, null_text, null_text, null_text, F.col("lead_id")),
     )
-    return touches.unionByName(lead_events)
+    return in_slices(stored(touches.unionByName(lead_events)), "visitor_id", F.col("at"))
 
 
 def _forward(events: DataFrame, extra: dict[str, Column] | None = None, key: str = "visitor_id") -> DataFrame:
-    """Add ``k``: touches of the key at or before each event, and any extra running sums."""
+    """Add ``k``: touches of the key at or before each event, and any extra running sums.
+
+    Touches at one instant count in ascending order of their UTM, NULLs last.
+    """
     values = {"k": (F.col("kind") == 0).cast("long"), **(extra or {})}
-    return keyed_running_sums(events, key, [F.col("at"), F.col("kind"), F.col("_tie")], values)
+    return sums_in_slices(events, key, [F.col("at"), F.col("kind"), *ascending_nulls_last(*UTM)], values)
 
 
 def _backward(events: DataFrame, values: dict[str, Column], key: str = "visitor_id") -> DataFrame:
@@ -104,9 +95,7 @@ def _backward(events: DataFrame, values: dict[str, Column], key: str = "visitor_
     Also adds ``_leads_after``: the key's leads at or after each event.
     """
     values = {"_leads_after": (F.col("kind") == 1).cast("long"), **values}
-    return keyed_running_sums(
-        events, key, [-wall_clock_micros("at"), -F.col("kind"), F.col("_tie")], values
-    )
+    return sums_in_slices(events, key, [F.desc("at"), F.desc("kind")], values, backwards=True)
 
 
 def _credit_by_utm(touches: DataFrame, credit: dict[str, Column]) -> DataFrame:
@@ -220,8 +209,7 @@ def leads_after_first_page_visit(sessions: DataFrame, leads: DataFrame, page: Co
     )
     null_text = F.lit(None).cast("string")
     page_events = firsts.select(
-        "visitor_id", F.lit(0).alias("kind"), "at", "page", F.lit(0).alias("m_leads"), F.lit(0).alias("m_purchases"),
-        F.struct(F.col("page").alias("page"), null_text.alias("lead_id")).alias("_tie"),
+        "visitor_id", F.lit(0).alias("kind"), "at", "page", F.lit(0).alias("m_leads"), F.lit(0).alias("m_purchases")
     )
     lead_events = (
         leads.where(F.col("lead_id").isNotNull() & F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
@@ -233,11 +221,11 @@ def leads_after_first_page_visit(sessions: DataFrame, leads: DataFrame, page: Co
         )
         .select(
             "visitor_id", F.lit(1).alias("kind"), "at", null_text.alias("page"), F.lit(1).alias("m_leads"),
-            "m_purchases", F.struct(null_text.alias("page"), F.col("lead_id").alias("lead_id")).alias("_tie"),
+            "m_purchases",
         )
     )
     summed = _backward(
-        page_events.unionByName(lead_events),
+        in_slices(stored(page_events.unionByName(lead_events)), "visitor_id", F.col("at")),
         {"leads": F.col("m_leads").cast("long"), "purchases": F.col("m_purchases").cast("long")},
     )
     return summed.where(F.col("kind") == 0).groupBy("page").agg(
