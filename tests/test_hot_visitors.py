@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from clickcredit.operators.multitouch import linear_credit, touch_lead_events
+from clickcredit.operators.multitouch import linear_credit, time_decay_credit, touch_lead_events
 from clickcredit.sources.schemas import LEADS, SESSIONS
 
 START = datetime(2025, 1, 1)
@@ -44,3 +44,11 @@ def test_only_visits_of_visitors_with_a_lead_are_kept(spark):
 
 def test_linear_credit(spark):
     _check(linear_credit, lambda touches, at: [1 / len(touches)] * len(touches), spark)
+
+
+def test_time_decay_credit(spark):
+    def shares(touches, at):
+        weights = [2 ** (-(at - time).total_seconds() / 86400 / 7) for time, _ in touches]
+        return [weight / sum(weights) for weight in weights]
+
+    _check(time_decay_credit, shares, spark)
