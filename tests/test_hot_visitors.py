@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from clickcredit.operators.multitouch import linear_credit, time_decay_credit, touch_lead_events
+from clickcredit.operators.multitouch import linear_credit, position_credit, time_decay_credit, touch_lead_events
 from clickcredit.sources.schemas import LEADS, SESSIONS
 
 START = datetime(2025, 1, 1)
@@ -52,3 +52,11 @@ def test_time_decay_credit(spark):
         return [weight / sum(weights) for weight in weights]
 
     _check(time_decay_credit, shares, spark)
+
+
+def test_position_credit(spark):
+    def shares(touches, at):
+        k = len(touches)
+        return [1.0] if k == 1 else [0.5, 0.5] if k == 2 else [0.4, *[0.2 / (k - 2)] * (k - 2), 0.4]
+
+    _check(position_credit, shares, spark)
