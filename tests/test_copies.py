@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 from clickcredit.operators import hygiene
+from clickcredit.plans.hygiene import check_counts
+from clickcredit.sources.schemas import SESSIONS
 
 
 def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
@@ -14,3 +16,12 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert {(r.visitor, r.n): r.copies for r in found.collect()} == Counter(rows)
     sizes = found.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert len(sizes) > 2503 // 40 and max(sizes) <= 80
+
+
+def test_load_checks_count_rows_with_very_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(hygiene, "TASK_ROWS", 40)
+    visits = [(f"v{i}", None, "/", None, " CPC", None, None) for i in range(200)] + [(None,) * 7] * 300
+    counts = check_counts(spark.createDataFrame(visits, SESSIONS), "sessions").collect()
+    assert {r.check: r.failing_rows for r in counts} == {
+        "null_visitor_id": 300, "null_visit_date": 500, "repeated_row": 299, "medium_variant": 200,
+    }
