@@ -4,6 +4,8 @@ Both tokenizers cut a text into runs of bytes.  Wherever a token of each ends at
 group closes: usually one token against one.  The arrays of token ends are compared at the current
 shift of their indices; the stretch compared doubles while they agree, so long one-to-one stretches
 cost few steps.  Where they part, the group is closed token by token and the shift changes.
+Both tokenizers cut between words, so each distinct word is lined up once and a text strings its
+words' groups together.
 
 Token ids at group ends are linked.  How often the corpus links two ids tells which token of one
 vocabulary stands for which of the other, as needed to carry embeddings or teacher scores across.
@@ -11,12 +13,12 @@ vocabulary stands for which of the other, as needed to carry embeddings or teach
 
 from __future__ import annotations
 
-import gc
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,9 @@ from clickcredit.llm.common import broadcast_if_small, read_table, stored
 BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words whose tokens a Python worker remembers.
-REMEMBERED_WORDS = 300_000
-#: Tokens in one batch of results, or those of one longer text.
-_BATCH_TOKENS = 500_000
+REMEMBERED_WORDS = 600_000
+#: Characters of the texts that are lined up at once, or those of one longer text.
+_BATCH_CHARS = 1_000_000
 _SPACE = "▁"
 #: Before a space after other text both tokenizers always cut, so the parts between are encoded one by one.
 _cut = re.compile(r"(?<=\S)(?= )").split
@@ -83,11 +85,7 @@ def aligned_runs(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[bool, i
 
 
 class _Words(dict):
-    """Tokens of both tokenizers for every word met so far.
-
-    Per word: whether both render it byte by byte, then for A and B each the ids, the number of
-    bytes of each token, and the ids as text.
-    """
+    """The place of every word met so far; lists and arrays hold, by place, how its tokens line up."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         self.bytewise = Tokenizer.from_str(byte_vocabulary)
@@ -101,10 +99,17 @@ class _Words(dict):
         self.b_bytes = dict(enumerate(map(_piece_bytes, pieces)))
         self.letters = {byte: letter for letter, byte in letters.items()}
         self.names = [str(i) for i in range(max(self.bytewise.get_vocab_size(), len(pieces)))]
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.groups: list[str] = []
+        #: Four numbers a word: tokens of A and of B, groups, and where its links start; no groups if a side is not faithful.
+        self.counts, self.links = array("q"), array("q")
 
     def learn(self, words: set[str]) -> None:
         if len(self) > REMEMBERED_WORDS:
-            self.clear()
+            self.forget()
         new = [word for word in words if word not in self]
         if not new:
             return
@@ -113,14 +118,34 @@ class _Words(dict):
                  for word in new if word[1:].isalpha() and word[0] == " "}
         mixed = [word for word in new if word not in plain]
         plain.update(zip(mixed, (found.ids for found in self.bytewise.encode_batch_fast(mixed, add_special_tokens=False))))
-        for word, b in zip(new, self.pieces.encode([word[1:] for word in new], num_threads=1)):
-            ids = plain[word], b or [self.pieces.piece_to_id(_SPACE)]
-            parts = [self.a_bytes[i] for i in ids[0]], [self.b_bytes[i] for i in ids[1]]
-            whole = word.encode("utf-8")
-            faithful = b"".join(parts[0]) == whole == b"".join(parts[1])
-            self[word] = (faithful, *(side for i, p in zip(ids, parts) for side in (tuple(i), tuple(map(len, p)), tuple(map(self.names.__getitem__, i)))))
-        # Nothing here refers to itself: the collector need not walk the remembered words again and again.
-        gc.freeze()
+        a_ids = [plain[word] for word in new]
+        b_ids = [ids or [self.pieces.piece_to_id(_SPACE)] for ids in self.pieces.encode([word[1:] for word in new], num_threads=1)]
+        self.add(new, a_ids, b_ids)
+
+    def add(self, words: list[str], a_ids: list[list[int]], b_ids: list[list[int]]) -> None:
+        """Line up the tokens of new words, all in a row as if they were one text."""
+        a_bytes, b_bytes, names = self.a_bytes.__getitem__, self.b_bytes.__getitem__, self.names.__getitem__
+        faithful = [b"".join(map(a_bytes, a)) == word.encode("utf-8") == b"".join(map(b_bytes, b)) for word, a, b in zip(words, a_ids, b_ids)]
+        a, b = (list(chain.from_iterable(compress(ids, faithful))) for ids in (a_ids, b_ids))
+        a_ends, b_ends = list(accumulate(map(len, map(a_bytes, a)))), list(accumulate(map(len, map(b_bytes, b))))
+        a_names, b_names = list(map(names, a)), list(map(names, b))
+        groups, a_last = [], []
+        first = len(self.links)
+        for single, i, k, j, m in aligned_runs(a_ends, b_ends):
+            if single:
+                groups.extend(map("|".join, zip(a_names[i:k], b_names[j:m])))
+                a_last.extend(range(i, k))
+                self.links.extend([x << 32 | y for x, y in zip(a[i:k], b[j:m])])
+            else:
+                groups.append(",".join(a_names[i:k]) + "|" + ",".join(b_names[j:m]))
+                a_last.append(k - 1)
+                self.links.append(a[k - 1] << 32 | b[m - 1])
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in (a_ids, b_ids))
+        ends = np.searchsorted(np.array(a_last, np.int64), np.cumsum(n_a * faithful))
+        starts = np.concatenate([[0], ends[:-1]])
+        self.counts.frombytes(np.column_stack([n_a, n_b, ends - starts, first + starts]).astype(np.int64).tobytes())
+        self.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups.extend([";".join(groups[i:j]) for i, j in zip(starts.tolist(), ends.tolist())])
 
 
 @lru_cache(maxsize=1)
@@ -130,28 +155,21 @@ def _words(byte_vocabulary: str, piece_model: bytes) -> _Words:
     return _Words(byte_vocabulary, piece_model)
 
 
-def _align(text: str, known: _Words) -> tuple[int, int, int, str, np.ndarray]:
-    """Tokens of each side, number of groups, the groups as text, and the linked ids packed into one number each."""
-    nothing = 0, 0, 0, "", np.zeros(0, np.int64)
-    if not text:
-        return nothing
-    parts = _cut(" " + text)
-    known.learn(set(parts))
-    faithful, *sides = zip(*map(known.__getitem__, parts))
-    if not all(faithful):
-        return nothing
-    a, a_sizes, a_names, b, b_sizes, b_names = (list(chain.from_iterable(side)) for side in sides)
-    groups, a_last, b_last = [], [], []
-    for single, i, k, j, m in aligned_runs(list(accumulate(a_sizes)), list(accumulate(b_sizes))):
-        if single:
-            groups.extend(map("|".join, zip(a_names[i:k], b_names[j:m])))
-            a_last.extend(a[i:k])
-            b_last.extend(b[j:m])
-        else:
-            groups.append(",".join(a_names[i:k]) + "|" + ",".join(b_names[j:m]))
-            a_last.append(a[k - 1])
-            b_last.append(b[m - 1])
-    return len(a), len(b), len(groups), ";".join(groups), np.array(a_last, np.int64) << 32 | np.array(b_last, np.int64)
+def _align(texts: list[str | None], known: _Words) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
+    """For each text the tokens of each side and the number of groups, the groups as text, and the linked ids packed into one number each."""
+    parts = [_cut(" " + text) if text else [] for text in texts]
+    known.learn(set(chain.from_iterable(parts)))
+    places = [list(map(known.__getitem__, words)) for words in parts]
+    ends = np.cumsum([0, *map(len, places)])
+    counts = np.asarray(known.counts, np.int64).reshape(-1, 4)[np.fromiter(chain.from_iterable(places), np.int64, ends[-1])]
+    n_groups, starts = counts[:, 2], counts[:, 3]
+    before = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(np.column_stack([counts[:, :3], n_groups == 0]), axis=0)])
+    totals = np.diff(before[ends], axis=0)
+    faithful = totals[:, 3] == 0
+    links = np.asarray(known.links, np.int64)[np.repeat(starts - before[:-1, 2], n_groups) + np.arange(before[-1, 2])]
+    links = np.split(links, before[ends[1:-1], 2])
+    groups = [";".join(map(known.groups.__getitem__, words)) if whole else "" for words, whole in zip(places, faithful)]
+    return totals[:, :3] * faithful[:, None], groups, [found if whole else found[:0] for found, whole in zip(links, faithful)]
 
 
 _LINKS = "array<struct<a_id:int,b_id:int,times:int>>"
@@ -159,27 +177,26 @@ _LINKS = "array<struct<a_id:int,b_id:int,times:int>>"
 
 def _aligned(batches: Iterator[pa.RecordBatch], vocabularies: Broadcast, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     known = _words(*vocabularies.value)
-    row, waiting, ids, tokens = TaskContext.get().partitionId() << 33, [], [], 0
+    row, ids, texts, chars = TaskContext.get().partitionId() << 33, [], [], 0
 
     def finished() -> pa.RecordBatch:
-        n_a, n_b, n_groups, groups, links = zip(*waiting)
+        counts, groups, links = _align(texts, known)
         pairs, times = zip(*(np.unique(found, return_counts=True) for found in links))
         offsets, pairs = np.cumsum([0, *map(len, pairs)], dtype=np.int32), np.concatenate(pairs)
         struct = [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), np.concatenate(times).astype(np.int32)]
         fields = list(schema.field("links").type.value_type)
         links = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(map(pa.array, struct)), fields=fields), type=schema.field("links").type)
-        columns = [range(row - len(ids), row), ids, n_a, n_b, n_groups, groups]
+        columns = [range(row - len(ids), row), ids, *counts.T, groups]
         return pa.RecordBatch.from_arrays([*(pa.array(c, f.type) for c, f in zip(columns, schema)), links], schema=schema)
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
-            found = _align(text.as_py() or "", known)
-            waiting.append(found)
+            texts.append(text.as_py())
             ids.append(doc_id.as_py())
-            row, tokens = row + 1, tokens + found[0]
-            if tokens > _BATCH_TOKENS or len(ids) == 10_000:
+            row, chars = row + 1, chars + len(texts[-1] or "")
+            if chars > _BATCH_CHARS or len(ids) == 10_000:
                 yield finished()
-                waiting, ids, tokens = [], [], 0
+                ids, texts, chars = [], [], 0
     if ids:
         yield finished()
 

@@ -68,6 +68,21 @@ def test_runs_close_a_group_at_every_common_end(a, b):
     assert ends == sorted(set(a) & set(b))
 
 
+def test_words_met_before_are_not_lined_up_again(monkeypatch):
+    folder, lined_up, runs = os.environ["TOKENIZER_DIR"], [], alignment.aligned_runs
+    with open(f"{folder}/{alignment.BYTE_VOCABULARY_FILE}", encoding="utf-8") as vocabulary, open(f"{folder}/{alignment.PIECE_MODEL_FILE}", "rb") as model:
+        known = alignment._Words(vocabulary.read(), model.read())
+    monkeypatch.setattr(alignment, "aligned_runs", lambda a, b: lined_up.append(len(a)) or runs(a, b))
+    texts = ["unwonted zymurgy, unwonted quokkas", None, "x▁y zymurgy,", "quokkas unwonted " * 500]
+    counts, groups, links = alignment._align(texts, known)
+    assert sum(lined_up) < 30
+    assert [tuple(c) for c in counts] == [(len(a), len(b), len(g)) for a, b, g in (
+        ([i for side in text.split(";") if text for i in side.split("|")[0].split(",")], [i for side in text.split(";") if text for i in side.split("|")[1].split(",")], found)
+        for text, found in zip(groups, links)
+    )]
+    assert groups[1] == groups[2] == "" and len(links[3]) > 1000
+
+
 def test_documents_align_as_whole_texts_do(spark, data_root, tmp_path):
     texts = ODD + [r.text for r in read_table(spark, f"{data_root}/sf0.001", "documents").select("text").collect()]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 row", "'x' links").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
