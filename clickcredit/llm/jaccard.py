@@ -9,8 +9,10 @@ The others are searched by groups.  Similar documents are partitioned into group
 with a few hubs, documents that share most of its rarest shingles, and linked ones form a group.  A
 matrix of shingles and groups holds the union of each group's rarest shingles.  Where a document meets
 another group's union, the shingles that are left from there on bound what it can share with any
-member, and only groups that reach the bound are opened and compared document by document.  A large
-group of near copies is one group, so its members are neither compared pair by pair nor held in one task.
+member, and only groups that reach the bound are opened.  There a document is compared with the group's
+center, and with other members only where the shingles that both have apart from the center can make up
+for it.  A large group of near copies is one group, so its members are neither compared pair by pair nor
+held in one task.
 """
 
 from __future__ import annotations
@@ -216,10 +218,42 @@ def _links_between_groups(rarest: DataFrame, sets: DataFrame, percent: int) -> D
     )
     if opened.isEmpty():
         return opened.select(F.col("place").alias("one"), F.col("place").alias("other"))
-    members = rows.select("shingle", F.col("rank").alias("opened"), F.col("place").alias("other"), F.col("left").alias("other_left"), F.col("n").alias("other_n"))
-    queries = rows.select("place", "shingle", "left", "n").join(opened, "place")
-    pairs = queries.join(members, ["shingle", "opened"]).where(enough("other_left", "other_n"))
-    return stored(_similar(pairs.select(F.col("place").alias("one"), "other").distinct(), sets, percent))
+    members = stored(rows.select("place", F.col("rank").alias("opened")).distinct().join(opened.select("opened").distinct(), "opened").join(sets, "place"))
+    return _links_to_members(opened, members, sets, percent)
+
+
+def _links_to_members(opened: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect each document with the groups ``opened`` for it, if any member is similar enough.
+
+    It is first compared with the group's center, the member whose shingles are the most common there.  If
+    they aren't similar, it can share with a member no more of the center's shingles than either has, and
+    beyond these only what both have apart from the center, which is little and counted exactly.
+    """
+    each = members.select("opened", "place", "n_shingles", F.explode("shingles").alias("shingle"))
+    common = each.join(each.groupBy("opened", "shingle").agg(F.count("*").alias("times")), ["opened", "shingle"])
+    fit = common.groupBy("opened", "place").agg((F.sum("times") / F.max("n_shingles")).alias("fit"))
+    centers = fit.groupBy("opened").agg(F.max_by("place", F.struct("fit", "place")).alias("center"))
+    cores = stored(centers.join(members.select(F.col("place").alias("center"), F.col("shingles").alias("core")), "center"))
+    tried = stored(opened.join(cores.select("opened", "center"), "opened").select(F.col("place").alias("one"), F.col("center").alias("other"), "opened"))
+    near = stored(_similar(tried.select("one", "other"), sets, percent))
+    left = stored(tried.join(near, ["one", "other"], "left_anti").select(F.col("one").alias("place"), "opened"))
+
+    def apart(rows: DataFrame, name: str) -> DataFrame:
+        inside, beyond = F.size(F.array_intersect("shingles", "core")), F.array_except("shingles", "core")
+        return stored(rows.join(cores, "opened").select(
+            "opened", F.col("place").alias(name), F.col("n_shingles").alias(f"n_{name}"), inside.alias(f"in_{name}"), beyond.alias(f"beyond_{name}")
+        ))
+
+    def enough(beyond: Column) -> Column:
+        return (100 + percent) * (F.least("in_one", "in_other") + beyond) >= percent * (F.col("n_one") + F.col("n_other"))
+
+    one, other = apart(left.join(sets, "place"), "one"), apart(members.join(left.select("opened").distinct(), "opened"), "other")
+    both = one.withColumn("shingle", F.explode("beyond_one")).join(other.withColumn("shingle", F.explode("beyond_other")), ["opened", "shingle"])
+    beyond = both.groupBy("one", "other", "n_one", "n_other", "in_one", "in_other").agg(F.count("*").alias("beyond")).where(enough(F.col("beyond")))
+    sizes = ["opened", "n_other", "in_other"]
+    inside = one.join(other.select(*sizes).distinct(), "opened").where(enough(F.lit(0))).join(other, sizes)
+    pairs = beyond.select("one", "other").union(inside.select("one", "other")).distinct()
+    return near.union(stored(_similar(pairs, sets, percent)))
 
 
 def set_links(sets: DataFrame, min_percent: int = MIN_PERCENT) -> list[DataFrame]:

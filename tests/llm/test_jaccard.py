@@ -66,6 +66,22 @@ def test_groups_equal_all_pairs(spark, monkeypatch, turns):
     assert len({r[2] for r in found}) < len(rows) - 100
 
 
+def test_documents_beside_a_large_group_are_not_compared_with_all_its_members(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "HUBS", 2)
+    compared, similar = [], jaccard._similar
+    monkeypatch.setattr(jaccard, "_similar", lambda pairs, *others: compared.append(pairs.count()) or similar(pairs, *others))
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    base, rows = rng.choices(words, k=150), []
+    for i in range(500):
+        text = list(base)
+        for at in rng.sample(range(0, 150, 6), 1 if i < 350 else rng.choice((3, 4, 5))):
+            text[at] = rng.choice(words)
+        rows.append((i, " ".join(text)))
+    assert _differences(_found(spark.createDataFrame(rows, "doc_id long, text string")), rows) == [0]
+    assert sum(compared) < 8 * len(rows)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_tables_equal_all_pairs(spark, data_root, folder):
     documents = read_table(spark, f"{data_root}/{folder}", "documents")
