@@ -152,7 +152,9 @@ def hard_negatives(
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    dealt = rows.drop("anchor").select("*", block(across).alias("across"), every(down).alias("down")).groupBy("across", "down")
+    # Columns of their own: Spark drops those that both sides of a cogroup share if only some results are used.
+    own = [F.col(name).alias(name) for name in ("id", "label", "vector")]
+    dealt = rows.select(*own, block(across).alias("across"), every(down).alias("down")).groupBy("across", "down")
 
     def multiplied(anchors: DataFrame, work, schema: str) -> DataFrame:
         mine = anchors.select("*", block(down).alias("down"), every(across).alias("across")).groupBy("across", "down")

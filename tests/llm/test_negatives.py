@@ -45,6 +45,13 @@ def test_negatives_equal_a_plain_search(spark, monkeypatch):
     assert found == _plain(rows) and len(found) > 100
 
 
+def test_results_can_be_counted_and_selected_from(spark):
+    vectors = spark.createDataFrame([(i, i % 2, [1.0, i / 100]) for i in range(50)], "id long, label int, vector array<float>")
+    found = negatives.hard_negatives(vectors, F.col("id") % 10 == 0)
+    ranks = [r["rank"] for r in found.collect()]
+    assert found.count() == len(ranks) > 0 and sorted(r[0] for r in found.select("rank").collect()) == sorted(ranks)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert _mined(spark, []) == [] and _mined(spark, [(1, 1, [1.0]), (2, 1, [1.0])]) == []
 
