@@ -13,15 +13,17 @@ vocabulary stands for which of the other, as needed to carry embeddings or teach
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import accumulate, chain, compress
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +39,11 @@ REMEMBERED_WORDS = 600_000
 #: Characters of the texts that are lined up at once, or those of one longer text.
 _BATCH_CHARS = 1_000_000
 _SPACE = "▁"
-#: Before a space after other text both tokenizers always cut, so the parts between are encoded one by one.
-_cut = re.compile(r"(?<=\S)(?= )").split
+#: A space after other text starts a word: there both tokenizers always cut, so words are encoded one by one.
+_cut = re.compile(r" (?<=\S )").split
+#: How byte-level tokenizers split a word before they merge bytes, if all its characters beyond ASCII are letters.
+_SPLIT = r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z\x{80}-\x{10FFFF}]+| ?[0-9]+| ?[^\sA-Za-z0-9\x{80}-\x{10FFFF}]+|\s+(?!\S)|\s+"
+_without_ascii = partial(re.compile(r"[\x00-\x7F]+").sub, "")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -85,67 +90,112 @@ def aligned_runs(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[bool, i
 
 
 class _Words(dict):
-    """The place of every word met so far; lists and arrays hold, by place, how its tokens line up."""
+    """The place of every word met so far, without the space before it; lists and arrays hold, by place, how its tokens line up."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         self.bytewise = Tokenizer.from_str(byte_vocabulary)
         self.bytewise.encode_special_tokens = True
-        self.merges = self.bytewise.model
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
         letters, pieces = _byte_letters(), [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
         if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
             raise ValueError("the piece model has pieces with a space after other text, so words cannot be encoded one by one")
-        self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.bytewise.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = dict(enumerate(map(_piece_bytes, pieces)))
-        self.letters = {byte: letter for letter, byte in letters.items()}
-        self.names = [str(i) for i in range(max(self.bytewise.get_vocab_size(), len(pieces)))]
+        vocabulary = self.bytewise.get_vocab(with_added_tokens=False)
+        n = max(self.bytewise.get_vocab_size(), len(pieces))
+        self.a_bytes, self.b_bytes = [b""] * n, [*map(_piece_bytes, pieces)]
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(letters.get(c, 0) for c in token)
+        self.a_sizes, self.b_sizes = (np.array([*map(len, side)], np.int64) for side in (self.a_bytes, self.b_bytes))
+        self.ranked = self._ranked(json.loads(byte_vocabulary), vocabulary, letters)
+        #: Every id as it is written before another of its side, at the end of A's side and at the end of a group.
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(n)]
+        self.name_sizes = np.array([*map(len, self.names)], np.int64)
         self.forget()
 
+    def _ranked(self, file: dict, vocabulary: dict[str, int], letters: dict[str, int]) -> tiktoken.Encoding | None:
+        """A faster encoder that merges by rank alone, if that gives the same ids: merges in order of ids, each token made by them."""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"]]
+        ids = [vocabulary["".join(pair)] for pair in pairs]
+        plain = file["normalizer"] is None and file["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        ranks = {self.a_bytes[i]: i for i in [*map(vocabulary.get, letters), *ids]}
+        if not plain or None in ranks.values() or any(i >= j for i, j in pairwise(ids)) or any(len(self.bytewise.model.tokenize("".join(pair))) > 1 for pair in pairs):
+            return None
+        return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
     def forget(self) -> None:
         self.clear()
+        self.new: list[str] = []
         self.groups: list[str] = []
         #: Four numbers a word: tokens of A and of B, groups, and where its links start; no groups if a side is not faithful.
         self.counts, self.links = array("q"), array("q")
 
-    def learn(self, words: set[str]) -> None:
+    def places(self, words: Iterable[str]) -> list[int]:
+        """Where to find each word; new ones are encoded and lined up."""
         if len(self) > REMEMBERED_WORDS:
             self.forget()
-        new = [word for word in words if word not in self]
-        if not new:
-            return
-        # Letters after one space are never cut, so they go straight to the vocabulary's merges.
-        plain = {word: [t.id for t in self.merges.tokenize(word.encode("utf-8").decode("latin-1").translate(self.letters))]
-                 for word in new if word[1:].isalpha() and word[0] == " "}
-        mixed = [word for word in new if word not in plain]
-        plain.update(zip(mixed, (found.ids for found in self.bytewise.encode_batch_fast(mixed, add_special_tokens=False))))
-        a_ids = [plain[word] for word in new]
-        b_ids = [ids or [self.pieces.piece_to_id(_SPACE)] for ids in self.pieces.encode([word[1:] for word in new], num_threads=1)]
-        self.add(new, a_ids, b_ids)
+        found = list(map(self.__getitem__, words))
+        if self.new:
+            new, self.new = self.new, []
+            b_ids = [ids or [self.pieces.piece_to_id(_SPACE)] for ids in self.pieces.encode(new, num_threads=1)]
+            new = [" " + word for word in new]
+            self.add(new, self.bytewise_ids(new), b_ids)
+        return found
+
+    def bytewise_ids(self, words: list[str]) -> list[list[int]]:
+        ranked = self.ranked and self.ranked.encode_ordinary
+        ids = [ranked(word) if ranked and (word.isascii() or _without_ascii(word).isalpha()) else None for word in words]
+        others = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(others, self.bytewise.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+            ids[i] = found.ids
+        return ids
+
+    def faithful(self, words: list[str], a_ids: list[list[int]], b_ids: list[list[int]]) -> np.ndarray:
+        """Which words both sides render byte by byte; mostly all, which one comparison of their joined text shows."""
+        encoded = [word.encode("utf-8") for word in words]
+        text, ends = b"".join(encoded), np.cumsum([*map(len, encoded)])
+
+        def whole(ids: list[list[int]], rendered: list[bytes]) -> bool:
+            parts = [*map(rendered.__getitem__, chain.from_iterable(ids))]
+            return b"".join(parts) == text and np.array_equal(np.cumsum([*map(len, parts)])[np.cumsum([*map(len, ids)]) - 1], ends)
+
+        if whole(a_ids, self.a_bytes) and whole(b_ids, self.b_bytes):
+            return np.ones(len(words), bool)
+        a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        return np.array([b"".join(map(a_bytes, a)) == word == b"".join(map(b_bytes, b)) for word, a, b in zip(encoded, a_ids, b_ids)])
 
     def add(self, words: list[str], a_ids: list[list[int]], b_ids: list[list[int]]) -> None:
         """Line up the tokens of new words, all in a row as if they were one text."""
-        a_bytes, b_bytes, names = self.a_bytes.__getitem__, self.b_bytes.__getitem__, self.names.__getitem__
-        faithful = [b"".join(map(a_bytes, a)) == word.encode("utf-8") == b"".join(map(b_bytes, b)) for word, a, b in zip(words, a_ids, b_ids)]
-        a, b = (list(chain.from_iterable(compress(ids, faithful))) for ids in (a_ids, b_ids))
-        a_ends, b_ends = list(accumulate(map(len, map(a_bytes, a)))), list(accumulate(map(len, map(b_bytes, b))))
-        a_names, b_names = list(map(names, a)), list(map(names, b))
-        groups, a_last = [], []
-        first = len(self.links)
-        for single, i, k, j, m in aligned_runs(a_ends, b_ends):
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in (a_ids, b_ids))
+        faithful = self.faithful(words, a_ids, b_ids)
+        n_a, n_b = n_a * faithful, n_b * faithful
+        a, b = (np.fromiter(chain.from_iterable(compress(ids, faithful)), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+        a_last, b_last = [], []
+        for single, i, k, j, m in aligned_runs(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist()):
             if single:
-                groups.extend(map("|".join, zip(a_names[i:k], b_names[j:m])))
                 a_last.extend(range(i, k))
-                self.links.extend([x << 32 | y for x, y in zip(a[i:k], b[j:m])])
+                b_last.extend(range(j, m))
             else:
-                groups.append(",".join(a_names[i:k]) + "|" + ",".join(b_names[j:m]))
                 a_last.append(k - 1)
-                self.links.append(a[k - 1] << 32 | b[m - 1])
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in (a_ids, b_ids))
-        ends = np.searchsorted(np.array(a_last, np.int64), np.cumsum(n_a * faithful))
+                b_last.append(m - 1)
+        a_last, b_last = np.array(a_last, np.int64), np.array(b_last, np.int64)
+        ends = np.searchsorted(a_last, np.cumsum(n_a))
         starts = np.concatenate([[0], ends[:-1]])
-        self.counts.frombytes(np.column_stack([n_a, n_b, ends - starts, first + starts]).astype(np.int64).tobytes())
-        self.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
-        self.groups.extend([";".join(groups[i:j]) for i, j in zip(starts.tolist(), ends.tolist())])
+        self.counts.frombytes(np.column_stack([n_a, n_b, ends - starts, len(self.links) + starts]).tobytes())
+        self.links.frombytes((a[a_last] << 32 | b[b_last]).tobytes())
+        # In a group's text A's tokens come first: each token moves on by those of the other side before it.
+        written, n = np.zeros(len(a) + len(b), np.int64), len(self.names) // 3
+        a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        written[np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = a
+        written[np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)] = b
+        written[a_last + b_last + 1 - b_sizes] += n
+        written[a_last + b_last + 1] += 2 * n
+        text = "".join(map(self.names.__getitem__, written.tolist()))
+        ends = np.concatenate([[0], np.cumsum(self.name_sizes[written])])[np.cumsum(n_a + n_b)].tolist()
+        self.groups.extend([text[i:j] for i, j in zip([0, *ends], ends)])
 
 
 @lru_cache(maxsize=1)
@@ -157,18 +207,18 @@ def _words(byte_vocabulary: str, piece_model: bytes) -> _Words:
 
 def _align(texts: list[str | None], known: _Words) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
     """For each text the tokens of each side and the number of groups, the groups as text, and the linked ids packed into one number each."""
-    parts = [_cut(" " + text) if text else [] for text in texts]
-    known.learn(set(chain.from_iterable(parts)))
-    places = [list(map(known.__getitem__, words)) for words in parts]
-    ends = np.cumsum([0, *map(len, places)])
-    counts = np.asarray(known.counts, np.int64).reshape(-1, 4)[np.fromiter(chain.from_iterable(places), np.int64, ends[-1])]
+    parts = [_cut(text) if text else [] for text in texts]
+    ends = np.cumsum([0, *map(len, parts)])
+    places = known.places(chain.from_iterable(parts))
+    counts = np.asarray(known.counts, np.int64).reshape(-1, 4)[np.array(places, np.int64)]
     n_groups, starts = counts[:, 2], counts[:, 3]
     before = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(np.column_stack([counts[:, :3], n_groups == 0]), axis=0)])
     totals = np.diff(before[ends], axis=0)
     faithful = totals[:, 3] == 0
     links = np.asarray(known.links, np.int64)[np.repeat(starts - before[:-1, 2], n_groups) + np.arange(before[-1, 2])]
     links = np.split(links, before[ends[1:-1], 2])
-    groups = [";".join(map(known.groups.__getitem__, words)) if whole else "" for words, whole in zip(places, faithful)]
+    written = list(map(known.groups.__getitem__, places))
+    groups = ["".join(written[i:j])[:-1] if whole else "" for i, j, whole in zip(ends.tolist(), ends[1:].tolist(), faithful)]
     return totals[:, :3] * faithful[:, None], groups, [found if whole else found[:0] for found, whole in zip(links, faithful)]
 
 

@@ -6,6 +6,7 @@ Odd texts below are made up for the test.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections import Counter
 from itertools import accumulate
@@ -83,6 +84,33 @@ def test_words_met_before_are_not_lined_up_again(monkeypatch):
     assert groups[1] == groups[2] == "" and len(links[3]) > 1000
 
 
+def _vocabularies():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/{alignment.BYTE_VOCABULARY_FILE}", encoding="utf-8") as vocabulary, open(f"{folder}/{alignment.PIECE_MODEL_FILE}", "rb") as model:
+        return vocabulary.read(), model.read()
+
+
+def test_words_merged_by_rank_have_the_library_ids():
+    known = alignment._Words(*_vocabularies())
+    words = [" unwonted,", " Straße.\nÜber", " it's'll", " I'D", "\n\n a", " a\t\tb ", " x12,,34_y", " 日本語", " été!?"]
+    others = [" ½x", " a\u3000b", " e\u0301", " 🙂"]
+    plain = [known.bytewise.encode(word, add_special_tokens=False).ids for word in words + others]
+    asked, library = [], known.bytewise
+    known.bytewise = type("Library", (), {"encode_batch_fast": lambda self, texts, **how: asked.extend(texts) or library.encode_batch_fast(texts, **how)})()
+    assert known.bytewise_ids(words + others) == plain
+    assert asked == others
+
+
+def test_a_vocabulary_out_of_merge_order_is_left_to_the_library():
+    vocabulary, model = _vocabularies()
+    file = json.loads(vocabulary)
+    file["model"]["merges"].reverse()
+    known = alignment._Words(json.dumps(file), model)
+    assert known.ranked is None
+    words = [" unwonted", " quokkas,"]
+    assert known.bytewise_ids(words) == [Tokenizer.from_str(json.dumps(file)).encode(word, add_special_tokens=False).ids for word in words]
+
+
 def test_documents_align_as_whole_texts_do(spark, data_root, tmp_path):
     texts = ODD + [r.text for r in read_table(spark, f"{data_root}/sf0.001", "documents").select("text").collect()]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 row", "'x' links").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
