@@ -227,7 +227,8 @@ def _links_to_members(opened: DataFrame, members: DataFrame, sets: DataFrame, pe
 
     It is first compared with the group's center, the member whose shingles are the most common there.  If
     they aren't similar, it can share with a member no more of the center's shingles than either has, and
-    beyond these only what both have apart from the center, which is little and counted exactly.
+    beyond these only what both have apart from the center, which is little and counted exactly.  A group
+    of one document is its center, so there the first comparison settles it.
     """
     each = members.select("opened", "place", "n_shingles", F.explode("shingles").alias("shingle"))
     common = each.join(each.groupBy("opened", "shingle").agg(F.count("*").alias("times")), ["opened", "shingle"])
@@ -236,11 +237,11 @@ def _links_to_members(opened: DataFrame, members: DataFrame, sets: DataFrame, pe
     cores = stored(centers.join(members.select(F.col("place").alias("center"), F.col("shingles").alias("core")), "center"))
     tried = stored(opened.join(cores.select("opened", "center"), "opened").select(F.col("place").alias("one"), F.col("center").alias("other"), "opened"))
     near = stored(_similar(tried.select("one", "other"), sets, percent))
-    left = stored(tried.join(near, ["one", "other"], "left_anti").select(F.col("one").alias("place"), "opened"))
+    left = stored(tried.where("opened.members > 1").join(near, ["one", "other"], "left_anti").select(F.col("one").alias("place"), "opened"))
 
     def apart(rows: DataFrame, name: str) -> DataFrame:
         inside, beyond = F.size(F.array_intersect("shingles", "core")), F.array_except("shingles", "core")
-        return stored(rows.join(cores, "opened").select(
+        return stored(rows.join(cores, "opened").where("place != center").select(
             "opened", F.col("place").alias(name), F.col("n_shingles").alias(f"n_{name}"), inside.alias(f"in_{name}"), beyond.alias(f"beyond_{name}")
         ))
 

@@ -82,6 +82,29 @@ def test_documents_beside_a_large_group_are_not_compared_with_all_its_members(sp
     assert sum(compared) < 8 * len(rows)
 
 
+def test_documents_just_outside_a_group_are_not_taken_apart_for_each_other(spark, monkeypatch):
+    apart, stored = [], jaccard.stored
+
+    def counted(frame):
+        found = stored(frame)
+        if "beyond_one" in found.columns:
+            apart.append(found.agg(F.sum(F.size("beyond_one"))).first()[0] or 0)
+        return found
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    base, rows = rng.choices(words, k=150), []
+    changes = [(at, word) for at in range(0, 150, 6) for word in rng.choices(words, k=4)]
+    for i in range(300):
+        text = list(base)
+        for at, word in rng.sample(changes, 1 if i < 150 else 5):
+            text[at] = word
+        rows.append((i, " ".join(text)))
+    assert _differences(_found(spark.createDataFrame(rows, "doc_id long, text string")), rows) == [0]
+    assert len(apart) == 1 and apart[0] < 30 * len(rows)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_tables_equal_all_pairs(spark, data_root, folder):
     documents = read_table(spark, f"{data_root}/{folder}", "documents")
