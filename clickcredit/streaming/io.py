@@ -21,7 +21,7 @@ import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.session import checkpoint_dir
@@ -76,16 +76,23 @@ def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def newest_rows(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+def newest_rows(spark: SparkSession, path: str, keys: list[str], before: int | None = None,
+                large_groups: bool = False) -> DataFrame:
     """For each key (NULL-safe) the rows written by the last batch that holds it.
 
     ``before`` leaves out that batch and later ones, as a replayed batch must.
+    The table is read once and all rows of a key meet in one task.  Where a batch
+    may write very many rows of one key, ``large_groups`` reads the table twice
+    instead, in a join that adaptive skew handling can split.
     """
     rows = spark.read.parquet(path)
     if before is not None:
         rows = rows.where(F.col("batch") < before)
-    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return null_safe_semi(rows, last, [*keys, "batch"]).drop("batch")
+    if large_groups:
+        last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+        return null_safe_semi(rows, last, [*keys, "batch"]).drop("batch")
+    last = F.max("batch").over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).where(F.col("batch") == F.col("_last")).drop("batch", "_last")
 
 
 def run_to_end(query) -> None:

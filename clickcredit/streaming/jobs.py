@@ -358,6 +358,6 @@ def start_attributed_leads(spark: SparkSession, folder: str, run: str, trigger=N
 def stream_attributed_leads(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "attributed_leads")
     run_to_end(start_attributed_leads(spark, folder, run))
-    return newest_rows(spark, f"{run}/table", ["visitor_id"]).select(
+    return newest_rows(spark, f"{run}/table", ["visitor_id"], large_groups=True).select(
         "visitor_id", "visit_date", *UTM, "lead_id", "created_at", "amount", "closing_reason", "status_id"
     )

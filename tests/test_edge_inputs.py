@@ -52,6 +52,19 @@ def test_a_replayed_batch_replaces_only_its_own_rows(spark, scratch_dir):
     assert {tuple(r) for r in newest_rows(spark, f"{scratch_dir}/t", ["k"], before=1).collect()} == {(None, 1), ("a", 1)}
 
 
+@pytest.mark.parametrize("large_groups, scans", [(False, 1), (True, 2)])
+def test_newest_rows_keep_every_row_of_the_last_batch(spark, scratch_dir, large_groups, scans):
+    rows = lambda *values: spark.createDataFrame(values, "k string, d date, v int")
+    day = dt.date(2024, 5, 1)
+    write_batch_partition(rows(("a", day, 1), ("a", None, 1), (None, day, 1), (None, None, 1), ("", day, 1)), f"{scratch_dir}/t", 0)
+    write_batch_partition(rows(), f"{scratch_dir}/t", 1)
+    write_batch_partition(rows(("a", day, 2), ("a", day, 2), ("a", day, None), (None, None, 2)), f"{scratch_dir}/t", 2)
+    newest = newest_rows(spark, f"{scratch_dir}/t", ["k", "d"], large_groups=large_groups)
+    expected = rows(("a", day, 2), ("a", day, 2), ("a", day, None), ("a", None, 1), (None, day, 1), (None, None, 2), ("", day, 1))
+    assert newest.exceptAll(expected).count() == 0 and expected.exceptAll(newest).count() == 0
+    assert newest._jdf.queryExecution().executedPlan().toString().count("FileScan") == scans
+
+
 def test_time_decay_credit_is_whole_for_any_clock(spark):
     """A visit stamped 1970 neither overflows the weights nor loses a lead that has no other touch."""
     old, new = dt.datetime(1970, 1, 1), dt.datetime(2024, 5, 1)
