Rebuild days of the campaign table without working out rows twice

Symptom: incremental_campaign_daily read each batch's clicks many times and worked out the rebuilt days twice.
Evidence: Spark's event log showed the joins of clicks and leads run once for the rows and again only to find days without any. The batch's clicks were checkpointed, written, and then searched for the newest ones among themselves.
Fix: every rebuilt day gets a marker row, so nothing has to be worked out to place markers. The batch's clicks are written once and taken as the newest; only clicks of earlier batches are searched. The batch leaves memory before the rebuild.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 611 s, shuffle 6.28 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 11.13 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 275 -> 275 MB; at 6 GB of input CPU 3551 -> 2270 s, shuffle 37.75 -> 23.72 GB, spill 0.00 -> 0.00 GB, read 71.98 -> 65.74 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 409 -> 275 MB; with hot keys, at 1 GB of input CPU 854 -> 618 s, shuffle 5.59 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 10.06 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 275 -> 478 MB.

@@ -13,8 +13,8 @@ its rows can touch:
    batch's spend, and those day partitions are overwritten.
 
 A replayed batch reads only what earlier batches stored, so it finds the same
-days and writes the same rows.  A day left with no group keeps one marker row,
-which readers drop, so no partition is ever deleted.
+days and writes the same rows.  Each rebuilt day also gets one marker row, which
+readers drop, so a day left with no group is overwritten like any other.
 """
 
 from __future__ import annotations
@@ -94,12 +94,15 @@ def start_incremental_campaign_daily(spark: SparkSession, folder: str, run: str,
         new_leads = _unprefix(batch.where(F.col("kind") == "lead"), "l_")
         new_spend = _unprefix(batch.where(F.col("kind") == "spend"), "a_")
         touched = visits.select("visitor_id").unionByName(new_leads.select("visitor_id")).distinct()
-        known = _session_pick(visits.limit(0))
+        earlier = _session_pick(visits.limit(0))
         if path_exists(spark, clicks_path):
-            known = null_safe_semi(newest_rows(spark, clicks_path, ["visitor_id"], batch_id), touched, ["visitor_id"])
+            earlier = newest_rows(spark, clicks_path, ["visitor_id"], batch_id)
+        known = null_safe_semi(earlier, touched, ["visitor_id"])
         best = _session_pick(
             visits.select("visitor_id", "visit_date", "source", "medium", "campaign").unionByName(_as_session_rows(known))
-        ).checkpoint(eager=True)
+        )
+        write_batch_partition(best, clicks_path, batch_id)
+        best = spark.read.schema(best.schema).parquet(f"{clicks_path}/batch={batch_id}")
         days = (
             known.select(day("visit_date").alias("day"))
             .unionByName(best.select(day("visit_date").alias("day")))
@@ -107,13 +110,12 @@ def start_incremental_campaign_daily(spark: SparkSession, folder: str, run: str,
             .distinct()
             .checkpoint(eager=True)
         )
-        write_batch_partition(best, clicks_path, batch_id)
         write_batch_partition(new_leads, leads_path, batch_id)
         write_batch_partition(new_spend, spend_path, batch_id)
+        batch.unpersist()
 
-        clicks = newest_rows(spark, clicks_path, ["visitor_id"]).join(
-            days, day("visit_date").eqNullSafe(days["day"]), "left_semi"
-        )
+        untouched = null_safe_semi(earlier, best, ["visitor_id"], "left_anti")
+        clicks = best.unionByName(untouched).join(days, day("visit_date").eqNullSafe(days["day"]), "left_semi")
         leads = null_safe_semi(spark.read.parquet(leads_path).drop("batch"), clicks, ["visitor_id"])
         outcomes = attributed_outcomes(leads_after_click(clicks, leads))
         spend = campaign_spend(spark.read.parquet(spend_path).drop("batch")).select(
@@ -123,8 +125,7 @@ def start_incremental_campaign_daily(spark: SparkSession, folder: str, run: str,
         for c in UTM:
             cond = cond & (F.col(c) == F.col(f"_{c}"))
         rows = outcomes.join(spend, cond, "left").select(*OUTPUT_COLUMNS).withColumn("_marker", F.lit(False))
-        present = rows.select(F.col("visit_date").alias("_present")).distinct()
-        markers = days.join(present, days["day"].eqNullSafe(present["_present"]), "left_anti").select(
+        markers = days.select(
             F.col("day").alias("visit_date"),
             *[F.lit(None).cast("string" if c in UTM else "bigint").alias(c) for c in OUTPUT_COLUMNS[1:]],
             F.lit(True).alias("_marker"),
@@ -136,7 +137,6 @@ def start_incremental_campaign_daily(spark: SparkSession, folder: str, run: str,
             .partitionBy("day")
             .parquet(out_path)
         )
-        batch.unpersist()
 
     return (
         _tagged_stream(spark, folder, max_files_per_trigger)
